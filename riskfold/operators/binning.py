@@ -92,25 +92,31 @@ def _best_cut_in_zone(reg: DataFrame, zones: DataFrame, min_rows: DataFrame) ->
 
 
 def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negative_is_special,
-                 min_share: float = 0.1, checkpoint: bool = True) -> DataFrame:
+                 min_share: float = 0.1) -> DataFrame:
     """Cuts per feature: (feature, round, cut, ks) for up to ``bin_num - 1`` rounds.
 
-    The histogram is persisted once; the cut table, one row per feature and
-    round, is checkpointed after each round so the plan does not grow.
+    The histogram is persisted once.  After each round the new cuts, at most
+    one row per feature, are brought to the driver and fed back as a small
+    literal table, which ends the round's lineage: the plan of a round never
+    contains the previous rounds, and each round is a single Spark job.
     """
     spark = hist.sparkSession
-    if checkpoint:
-        from riskfold.session import work_dir
-        work_dir(spark)
-    hist = hist.persist()
+    schema = "feature string, round int, cut double, ks double"
     reg = regular_rows(hist, special).select("feature", "value", "good", "bad").persist()
-    min_rows = min_rows_table(hist, min_share)
-    cuts = spark.createDataFrame([], "feature string, round int, cut double, ks double")
-    active = reg.select("feature").distinct()
+    min_rows = min_rows_table(hist, min_share).persist()
+    found: list[tuple] = []
+    active: list[str] | None = None
     for rnd in range(1, bin_num):
-        arrays = cuts.groupBy("feature").agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
-        zoned = (reg.join(active, "feature", "inner")
-                 .join(F.broadcast(arrays), "feature", "left")
+        if active is not None and not active:
+            break
+        cut_lists: dict[str, list[float]] = {}
+        for f, _, c, _ in found:
+            cut_lists.setdefault(f, []).append(c)
+        arrays = spark.createDataFrame([(f, sorted(cs)) for f, cs in cut_lists.items()],
+                                       "feature string, cuts array<double>")
+        rows = reg if active is None else reg.join(
+            F.broadcast(spark.createDataFrame([(f,) for f in active], "feature string")), "feature", "left_semi")
+        zoned = (rows.join(F.broadcast(arrays), "feature", "left")
                  .withColumn("zone", _zone_of(F.coalesce(F.col("cuts"), F.array().cast("array<double>")),
                                               F.col("value")))
                  .drop("cuts"))
@@ -123,22 +129,19 @@ def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negat
             "feature", (-F.col("z.neg_zone")).alias("zone"), F.col("z.z_n").alias("z_n"),
             F.col("z.z_good").alias("z_good"), F.col("z.z_bad").alias("z_bad"))
         splittable = chosen.where((F.col("z_good") > 0) & (F.col("z_bad") > 0))
-        new = _best_cut_in_zone(zoned, splittable, min_rows).withColumn("round", F.lit(rnd))
-        new = new.select("feature", "round", "cut", "ks")
-        if checkpoint:
-            new = new.checkpoint()
-        cuts = cuts.unionByName(new)
-        active = new.select("feature")
-        if checkpoint:
-            cuts = cuts.checkpoint()
+        new = [(r["feature"], rnd, r["cut"], r["ks"])
+               for r in _best_cut_in_zone(zoned, splittable, min_rows).collect()]
+        found += new
+        active = [r[0] for r in new]
     reg.unpersist()
-    return cuts
+    min_rows.unpersist()
+    return spark.createDataFrame(found, schema)
 
 
 def best_ks_split(hist: DataFrame, special: SpecialRule = negative_is_special,
                   min_share: float = 0.1) -> DataFrame:
     """The single best cut per feature over all regular rows: (feature, cut, ks)."""
-    return best_ks_bins(hist, 2, special, min_share, checkpoint=False).select("feature", "cut", "ks")
+    return best_ks_bins(hist, 2, special, min_share).select("feature", "cut", "ks")
 
 
 def next_split_zone(hist: DataFrame, first_cuts: DataFrame,
