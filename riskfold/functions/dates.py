@@ -63,3 +63,30 @@ def days_since_date(c, as_of="2019-07-22", fill_missing: bool = True) -> Column:
     if fill_missing:
         days = F.when(_col(c).isNull(), F.lit((d - d.replace(day=1)).days)).otherwise(days)
     return days.cast("int")
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone is."""
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit(_dt.date(1970, 1, 1)), days)
+
+
+def utc_month(ts) -> Column:
+    """``yyyyMM`` month number of a timestamp in UTC."""
+    d = utc_date(ts)
+    return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
+def utc_micros(day: str) -> int:
+    """Microseconds since the epoch of midnight UTC of an ISO day."""
+    d = _as_date(day)
+    return (d - _dt.date(1970, 1, 1)).days * 86_400_000_000
+
+
+def scored_between(ts, first_day: str, last_day: str) -> Column:
+    """Timestamp falls on a UTC day from ``first_day`` to ``last_day`` inclusive."""
+    lo = utc_micros(first_day)
+    hi = utc_micros(last_day) + 86_400_000_000
+    m = F.unix_micros(_col(ts))
+    return (m >= F.lit(lo)) & (m < F.lit(hi))

@@ -169,3 +169,35 @@ def psi(expected: DataFrame, actual: DataFrame, group: Sequence[str] = (), score
         val = F.when(F.col("__one") == 1, F.lit(float("inf"))).otherwise(val)
     val = F.when((F.coalesce(F.col("__ne"), F.lit(0)) > 0) & (F.coalesce(F.col("__na"), F.lit(0)) > 0), val)
     return agg.select(*group, val.alias("psi"))
+
+
+def drift_against_first(df: DataFrame, group: Sequence[str], period: str, score: str = "score",
+                        edges: Sequence[float] = TEN_BUCKET_EDGES, closed: str = "left",
+                        places: int | None = 5) -> DataFrame:
+    """Rows and PSI of every (group, period) against the group's earliest period.
+
+    One aggregate gives the bucket counts of every (group, period); the
+    earliest period's counts are joined back per group, so the index of every
+    period is computed side by side without another pass over the scores.
+    """
+    group = list(group)
+    nb = len(edges) - 1
+    s = nan_to_null(score)
+    scored = df.where(s.isNotNull()).withColumn("__bk", bucket_of(F.col(score), edges, closed))
+    counts = scored.groupBy(*group, period).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("__bk") == i).alias(f"__c{i}") for i in range(nb)])
+    first = counts.groupBy(*group).agg(F.min(period).alias("__base"))
+    base = counts.join(first, group).where(F.col(period) == F.col("__base")).select(
+        *group, F.col("n").alias("__bn"), *[F.col(f"__c{i}").alias(f"__b{i}") for i in range(nb)])
+    j = counts.join(base, group)
+    parts = []
+    for i in range(nb):
+        a = F.col(f"__c{i}") / F.col("n")
+        e = F.col(f"__b{i}") / F.col("__bn")
+        parts.append(F.when((a > 0) & (e > 0), (a - e) * F.log(a / e)).otherwise(F.lit(0.0)))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    if places is not None:
+        total = round_half_even(total, places)
+    return j.select(*group, period, F.col("n").cast("long").alias("n"), total.alias("psi"))
