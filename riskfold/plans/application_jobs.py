@@ -102,3 +102,19 @@ def coerce_types(spark: SparkSession, root: str) -> DataFrame:
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """Every column except entity, obs_month and label, in table order."""
     return prepare.select_features(_apps(spark, root), exclude=NON_FEATURES)
+
+
+def combine_feature_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Delinquency counts and application payment attempts side by side per account.
+
+    A full outer join on the account, so an account present in only one
+    source keeps its row with the other block missing.
+    """
+    from riskfold.operators.joins import combine_feature_blocks as combine
+
+    od = table(spark, root, "delinquency_summary").select("entity", "od_cnt_life", "od_cnt_y1", "od_cnt_h1",
+                                                          "label")
+    apps = _apps(spark, root).select("entity", "obs_month", "pay_try_30d", "pay_ok_30d")
+    out = combine(od, apps)
+    return out.select("entity", "od_cnt_life", "od_cnt_y1", "od_cnt_h1", "obs_month", "pay_try_30d",
+                      "pay_ok_30d", "label")

@@ -32,3 +32,25 @@ def merge_into_panel(spark: SparkSession, deliveries: DataFrame, base: str) -> D
 def panel_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current panel after merging all deliveries: latest loaded row per (entity, month)."""
     return merge_into_panel(spark, table(spark, root, "account_months"), fresh_dir(spark, "current_panel"))
+
+
+def panel_export_schema():
+    """Positional schema of a headerless panel export: key, month, v1..v22, label.
+
+    The numbered variables are the panel's columns between ``loaded_at`` and
+    ``label``, in table order and with their table types.
+    """
+    from riskfold.sources.text import positional_schema
+
+    fields = ACCOUNT_MONTHS.fields
+    names = ACCOUNT_MONTHS.fieldNames()
+    variables = [f.dataType for f in fields[names.index("loaded_at") + 1:names.index("label")]]
+    return positional_schema([("entity", fields[0].dataType), ("month", fields[1].dataType)], variables,
+                             [("label", fields[names.index("label")].dataType)])
+
+
+def read_positional_panel(spark: SparkSession, path: str, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantined lines) of a headerless tab-separated panel export at ``path``."""
+    from riskfold.sources.text import read_delimited
+
+    return read_delimited(spark, path, panel_export_schema(), sep)
