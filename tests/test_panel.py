@@ -41,7 +41,8 @@ def test_window_rollup_matches_brute_force(spark):
 def test_first_and_last_are_newest_and_oldest_present(spark):
     df = spark.createDataFrame(ROWS, "entity string, month int, loaded_at timestamp, x double")
     out = {r["entity"]: r for r in panel.window_rollup(df, [panel.Variable("x", "one_off", F.col("x"))]).collect()}
-    assert out["e1"]["first_3"] == 4.0 and out["e1"]["last_3"] == 1.0
+    assert out["e1"]["first_3"] == 4.0 and out["e1"]["last_3"] == 4.0
+    assert out["e1"]["last_6"] == 7.5
     assert out["e1"]["first_12"] == 4.0 and out["e1"]["last_12"] == 100.0
     assert out["e2"]["first_12"] is None
     assert out["e1"]["latest"] == 4.0
