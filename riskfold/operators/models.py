@@ -79,11 +79,14 @@ LR_GRID_PENALTY = ["l1", "l2"]
 
 
 def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[float] = LR_GRID_C,
-                         penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 8):
+                         penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 8,
+                         search_tol: float = 1e-8, search_max_iter: int = 300):
     """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the refit best.
 
     Fits run concurrently from a thread pool; the held-out scores of all fits
-    are unioned and their AUCs computed in one grouped job.
+    are unioned and their AUCs computed in one grouped job.  Candidate fits
+    only rank the grid, so they stop at ``search_tol``; the chosen candidate
+    is refit on all rows to full precision.
     Returns (results DataFrame, best model, (c, penalty)).
     """
     from riskfold.operators.metrics import auc_ks
@@ -98,7 +101,7 @@ def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[
     def run(task):
         c, p, k = task
         train = data.where(F.col("fold") != k)
-        model = logistic_regression(c, p, total - counts.get(k, 0)).fit(train)
+        model = logistic_regression(c, p, total - counts.get(k, 0), search_max_iter, search_tol).fit(train)
         held = probability_of_bad(model, data.where(F.col("fold") == k).select("label", FEATURES_COL))
         return held.select(F.lit(c).alias("c"), F.lit(p).alias("penalty"), F.lit(k).alias("fold"),
                            "label", "score")
@@ -237,44 +240,61 @@ def split_counts(spark: SparkSession, nodes: list, features: Sequence[str]) -> D
     return spark.createDataFrame([(features[i], c) for i, c in counts.items()], "feature string, splits bigint")
 
 
+def _patience_cut(curve: list[tuple[int, float]], patience: int) -> tuple[list[tuple[int, float]], bool]:
+    """The curve up to ``patience`` rounds after its best, and whether that stop was reached."""
+    kept, best_r, best_v = [], None, None
+    for r, v in curve:
+        kept.append((r, v))
+        if v is not None and (best_v is None or v > best_v):
+            best_r, best_v = r, v
+        if best_r is not None and r >= best_r + patience:
+            return kept, True
+    return kept, False
+
+
 def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds: int = 5,
-                max_rounds: int = 300, patience: int = 50, parallelism: int = 5) -> list[tuple[int, float]]:
+                max_rounds: int = 300, patience: int = 50, parallelism: int = 5,
+                first_rounds: int | None = None) -> list[tuple[int, float]]:
     """Mean held-out AUC after every round over ``fold``; stops ``patience`` rounds after the best.
 
     ``data`` holds label, ``fold`` and the raw features.  Each fold's model is
-    fitted once with ``max_rounds`` trees (fits run concurrently); the
-    held-out margins after every round are scored in one grouped AUC job.
-    Returns [(round, mean_auc)] for the rounds kept.
+    fitted with a number of trees (fits run concurrently); the held-out
+    margins after every round are scored in one grouped AUC job.  Boosting
+    with a fixed seed grows the same first trees whatever the round limit, so
+    the folds are first fitted with ``first_rounds`` trees (default twice the
+    patience) and refitted with ``max_rounds`` only when the curve has not
+    stopped by then.  Returns [(round, mean_auc)] for the rounds kept.
     """
     from riskfold.operators.metrics import auc_ks
 
     spark = data.sparkSession
     data = data.persist()
-    prm = BoostParams(max_rounds, p.max_depth, p.step_size, p.subsampling_rate, p.feature_subset, p.seed)
 
-    def run(k: int) -> DataFrame:
-        train = assemble(data.where(F.col("fold") != k), features, keep=["label"])
-        model = gbt_classifier(prm).fit(train)
-        nodes = tree_nodes(spark, model)
-        held = data.where(F.col("fold") == k)
-        m = round_margins(held, model, nodes, features, ["label"])
-        return m.withColumn("fold", F.lit(k))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, range(folds)))
-    union = parts[0]
-    for x in parts[1:]:
-        union = union.unionByName(x)
-    per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None)
-    curve = sorted((r["round"], r["mean_auc"]) for r in
-                   per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
-    kept, best_r, best_v = [], None, None
-    for r, v in curve:
-        kept.append((r, v))
-        if v is not None and (best_v is None or v > best_v):
-            best_r, best_v = r, v
-        if best_r is not None and r >= best_r + patience:
-            break
+    def curve_for(rounds: int) -> list[tuple[int, float]]:
+        prm = BoostParams(rounds, p.max_depth, p.step_size, p.subsampling_rate, p.feature_subset, p.seed)
+
+        def run(k: int) -> DataFrame:
+            train = assemble(data.where(F.col("fold") != k), features, keep=["label"])
+            model = gbt_classifier(prm).fit(train)
+            nodes = tree_nodes(spark, model)
+            held = data.where(F.col("fold") == k)
+            m = round_margins(held, model, nodes, features, ["label"])
+            return m.withColumn("fold", F.lit(k))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            parts = list(pool.map(run, range(folds)))
+        union = parts[0]
+        for x in parts[1:]:
+            union = union.unionByName(x)
+        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None)
+        return sorted((r["round"], r["mean_auc"]) for r in
+                      per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
+
+    first = min(max_rounds, first_rounds or 2 * patience)
+    for rounds in sorted({first, max_rounds}):
+        kept, stopped = _patience_cut(curve_for(rounds), patience)
+        if stopped or rounds == max_rounds:
+            return kept
     return kept
 
 
