@@ -91,6 +91,42 @@ def _best_cut_in_zone(reg: DataFrame, zones: DataFrame, min_rows: DataFrame) ->
         (F.col("best.num").cast("double") / den.cast("double")).alias("ks"))
 
 
+# A feature whose regular histogram has at most this many distinct values is
+# cut inside one task per feature; larger ones use the two-level running sums.
+LOCAL_ROUND_MAX_VALUES = 2_000_000
+
+
+def _best_cut_per_feature_task(zoned: DataFrame, min_rows: DataFrame) -> DataFrame:
+    """Zone choice and best cut of one round with the histogram clustered by feature.
+
+    One shuffle puts each feature's histogram rows in one task; zone totals,
+    the zone choice, the running sums and the best cut then all reuse that
+    partitioning.  Only used when every feature's histogram is small enough
+    for one task (see ``LOCAL_ROUND_MAX_VALUES``).
+    """
+    z = zoned.repartition("feature")
+    wz = Window.partitionBy("feature", "zone")
+    z = (z.withColumn("z_good", F.sum("good").over(wz)).withColumn("z_bad", F.sum("bad").over(wz))
+         .withColumn("z_n", F.col("z_good") + F.col("z_bad")))
+    pick = F.max(F.struct(F.col("z_n"), (-F.col("zone")).alias("neg_zone"))).over(Window.partitionBy("feature"))
+    z = z.withColumn("__pick", pick).where(
+        (F.col("z_n") == F.col("__pick.z_n")) & (F.col("zone") == -F.col("__pick.neg_zone"))
+        & (F.col("z_good") > 0) & (F.col("z_bad") > 0))
+    wc = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = z.withColumn("good_cum", F.sum("good").over(wc)).withColumn("bad_cum", F.sum("bad").over(wc))
+    j = cum.join(F.broadcast(min_rows), "feature")
+    left = F.col("good_cum") + F.col("bad_cum")
+    right = F.col("z_n") - left
+    num = F.abs(_exact(F.col("bad_cum")) * _exact(F.col("z_good"))
+                - _exact(F.col("good_cum")) * _exact(F.col("z_bad")))
+    den = _exact(F.col("z_good")) * _exact(F.col("z_bad"))
+    valid = j.where((left >= F.col("min_rows")) & (right >= F.col("min_rows")))
+    best = valid.groupBy("feature").agg(
+        F.max(F.struct(num.alias("num"), (-F.col("value")).alias("neg_v"), den.alias("den"))).alias("best"))
+    return best.select("feature", (-F.col("best.neg_v")).alias("cut"),
+                       (F.col("best.num").cast("double") / F.col("best.den").cast("double")).alias("ks"))
+
+
 def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negative_is_special,
                  min_share: float = 0.1) -> DataFrame:
     """Cuts per feature: (feature, round, cut, ks) for up to ``bin_num - 1`` rounds.
@@ -99,11 +135,16 @@ def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negat
     one row per feature, are brought to the driver and fed back as a small
     literal table, which ends the round's lineage: the plan of a round never
     contains the previous rounds, and each round is a single Spark job.
+    When no feature has more than ``LOCAL_ROUND_MAX_VALUES`` regular values
+    (checked once), a round runs with one shuffle by feature; otherwise the
+    running sums are split by value range so no feature needs one big task.
     """
     spark = hist.sparkSession
     schema = "feature string, round int, cut double, ks double"
     reg = regular_rows(hist, special).select("feature", "value", "good", "bad").persist()
     min_rows = min_rows_table(hist, min_share).persist()
+    widest = reg.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
+    per_feature_task = widest <= LOCAL_ROUND_MAX_VALUES
     found: list[tuple] = []
     active: list[str] | None = None
     for rnd in range(1, bin_num):
@@ -120,6 +161,12 @@ def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negat
                  .withColumn("zone", _zone_of(F.coalesce(F.col("cuts"), F.array().cast("array<double>")),
                                               F.col("value")))
                  .drop("cuts"))
+        if per_feature_task:
+            new = [(r["feature"], rnd, r["cut"], r["ks"])
+                   for r in _best_cut_per_feature_task(zoned, min_rows).collect()]
+            found += new
+            active = [r[0] for r in new]
+            continue
         zone_stats = zoned.groupBy("feature", "zone").agg(
             (F.sum("good") + F.sum("bad")).alias("z_n"), F.sum("good").alias("z_good"),
             F.sum("bad").alias("z_bad"))

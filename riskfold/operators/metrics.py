@@ -71,8 +71,10 @@ def roc_curve(df: DataFrame, group: Sequence[str] = (), label: str = "label",
     if not group:
         return roc_curve(df.withColumn("__all", F.lit(0)), ["__all"], label, score).drop("__all")
     group = list(group)
+    # The score histogram feeds the range, bucket totals and running sums:
+    # keep it so the scored rows are read once.
     hist = df.groupBy(*group, F.col(score).alias("threshold")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")).persist()
     cum = running_totals(hist, group, "threshold", ["pos", "neg"], descending=True)
     totals = hist.groupBy(*group).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
     j = cum.join(totals, group, "inner")
