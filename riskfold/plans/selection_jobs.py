@@ -40,6 +40,11 @@ def split_rows(df: DataFrame, seed=SPLIT_SEED, key: str = "entity") -> DataFrame
     return df.join(sides, key, "inner")
 
 
+def fixed_table(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared work folder and read back, which ends its lineage."""
+    return read_stored(df.sparkSession, write_atomic(df, fresh_dir(df.sparkSession, "fixed")))
+
+
 def fit_on_training(rows: DataFrame, features: list[str], label: str = "label", bin_num: int = 4) -> DataFrame:
     train = rows.where((F.col("split") == "train") & F.col(label).isNotNull())
     return woe.fit_bin_table(train, features, label, bin_num)
@@ -51,9 +56,8 @@ def select_features(rows: DataFrame, features: list[str], key: str = "entity", l
     spark = rows.sparkSession
     rows = rows.persist()
     train = rows.where((F.col("split") == "train") & F.col(label).isNotNull())
-    bt = woe.fit_bin_table(train, features, label, bin_num).persist()
-    # The bin table is per-feature metadata: materialise it once.
-    bt = spark.createDataFrame(bt.collect(), bt.schema)
+    # The bin table feeds filtering, encoding and reports: store it once.
+    bt = fixed_table(woe.fit_bin_table(train, features, label, bin_num))
     ivt = selection.iv_filter(bt)
     kept = [r["feature"] for r in ivt.where("kept").orderBy("position").collect()]
     encoded = woe.woe_transform_wide(train, bt, kept, keep=[key])
@@ -88,7 +92,7 @@ def woe_transform(spark: SparkSession, root: str) -> DataFrame:
     ds = delinquency(spark, root)
     rows = split_rows(ds)
     bt = fit_on_training(rows, OD_FEATURES)
-    bt = spark.createDataFrame(bt.collect(), bt.schema)
+    bt = fixed_table(bt)
     return woe.woe_transform_long(ds, bt, OD_FEATURES, keep=["entity"])
 
 
@@ -159,7 +163,7 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
     ds = delinquency(spark, root)
     rows = split_rows(ds)
     bt = fit_on_training(rows, OD_FEATURES)
-    bt = spark.createDataFrame(bt.collect(), bt.schema)
+    bt = fixed_table(bt)
     enc = woe.woe_transform_wide(ds, bt, list(FIXED_WEIGHTS), keep=["entity"])
     z = F.lit(FIXED_INTERCEPT)
     for f, w in FIXED_WEIGHTS.items():
