@@ -69,18 +69,27 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
     """
     spark = df.sparkSession
     hist = value_label_crosstab(df, features, label).persist()
-    positions = spark.createDataFrame([(f, i) for i, f in enumerate(features, 1)], "feature string, position int")
-    n_distinct = hist.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        F.count(F.lit(1)).alias("__nd"))
-    typed = positions.join(n_distinct, "feature", "left").select(
-        "feature", "position",
-        (F.col("feature").isin(*declared_discrete) | (F.coalesce("__nd", F.lit(0)) <= max_distinct)).alias("discrete"))
+    # Per-feature sizes: one row per feature, so bounded by the feature count.
+    sizes = {r["feature"]: (r["__nd"], r["__n"]) for r in hist.groupBy("feature").agg(
+        F.count("value").alias("__nd"), F.count(F.lit(1)).alias("__n")).collect()}
+    if max((n for _, n in sizes.values()), default=0) <= binning.LOCAL_ROUND_MAX_VALUES:
+        # Every feature's histogram fits one task: cluster it by feature once, so
+        # the per-feature aggregates, windows and joins below need no shuffle.
+        clustered = hist.repartition("feature").persist()
+        clustered.count()
+        hist.unpersist()
+        hist = clustered
+    discrete = [f for f in features if f in declared_discrete or sizes.get(f, (0, 0))[0] <= max_distinct]
+    typed = spark.createDataFrame(
+        [(f, i, f in discrete) for i, f in enumerate(features, 1)],
+        "feature string, position int, discrete boolean")
     typed = F.broadcast(typed)
-    disc_hist = hist.join(typed.where("discrete").select("feature"), "feature", "left_semi")
-    cont_hist = hist.join(typed.where(~F.col("discrete")).select("feature"), "feature", "left_semi")
+    disc_hist = hist.where(F.col("feature").isin(*discrete))
+    cont_hist = hist.where(~F.col("feature").isin(*discrete))
     disc = add_woe(binning.category_bins(disc_hist))
     cuts = binning.best_ks_bins(cont_hist, bin_num, special)
-    cont = add_woe(binning.bin_counts(cont_hist, cuts, special, features=cont_hist.select("feature").distinct()))
+    continuous = spark.createDataFrame([(f,) for f in features if f not in discrete], "feature string")
+    cont = add_woe(binning.bin_counts(cont_hist, cuts, special, features=continuous))
     table = add_iv(disc.unionByName(cont)).join(typed, "feature", "inner")
     return table.select(*BIN_TABLE_COLUMNS)
 
