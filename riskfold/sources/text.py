@@ -69,3 +69,20 @@ def read_with_sidecar(spark: SparkSession, data_path: str, names_path: str,
         sample = bad.first()["line"]
         raise ValueError(f"{n_bad} lines do not match the {len(names)} names, e.g. {sample!r}")
     return good
+
+
+def read_split_csv(spark: SparkSession, train_path: str, test_path: str, schema: StructType | None = None,
+                   sep: str = ",", split_col: str = "split") -> DataFrame:
+    """Separate training and test exports with a header, stacked with a ``split`` column.
+
+    Columns are matched by name from each file's header; with ``schema`` the
+    types are declared, otherwise Spark infers them from the data.  Empty
+    fields are NULL.
+    """
+    def one(path: str, side: str) -> DataFrame:
+        r = spark.read.option("header", "true").option("sep", sep).option("nullValue", "")
+        r = r.schema(schema).option("enforceSchema", "false") if schema is not None else r.option(
+            "inferSchema", "true")
+        return r.csv(path).withColumn(split_col, F.lit(side))
+
+    return one(train_path, "train").unionByName(one(test_path, "test"))
