@@ -128,7 +128,7 @@ def _best_cut_per_feature_task(zoned: DataFrame, min_rows: DataFrame) -> DataFra
 
 
 def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negative_is_special,
-                 min_share: float = 0.1) -> DataFrame:
+                 min_share: float = 0.1, per_feature_task: bool | None = None) -> DataFrame:
     """Cuts per feature: (feature, round, cut, ks) for up to ``bin_num - 1`` rounds.
 
     The histogram is persisted once.  After each round the new cuts, at most
@@ -136,15 +136,17 @@ def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negat
     literal table, which ends the round's lineage: the plan of a round never
     contains the previous rounds, and each round is a single Spark job.
     When no feature has more than ``LOCAL_ROUND_MAX_VALUES`` regular values
-    (checked once), a round runs with one shuffle by feature; otherwise the
-    running sums are split by value range so no feature needs one big task.
+    (checked once, unless the caller passes ``per_feature_task`` from its own
+    check), a round runs with one shuffle by feature; otherwise the running
+    sums are split by value range so no feature needs one big task.
     """
     spark = hist.sparkSession
     schema = "feature string, round int, cut double, ks double"
     reg = regular_rows(hist, special).select("feature", "value", "good", "bad").persist()
     min_rows = min_rows_table(hist, min_share).persist()
-    widest = reg.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
-    per_feature_task = widest <= LOCAL_ROUND_MAX_VALUES
+    if per_feature_task is None:
+        widest = reg.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
+        per_feature_task = widest <= LOCAL_ROUND_MAX_VALUES
     found: list[tuple] = []
     active: list[str] | None = None
     for rnd in range(1, bin_num):

@@ -72,7 +72,8 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
     # Per-feature sizes: one row per feature, so bounded by the feature count.
     sizes = {r["feature"]: (r["__nd"], r["__n"]) for r in hist.groupBy("feature").agg(
         F.count("value").alias("__nd"), F.count(F.lit(1)).alias("__n")).collect()}
-    if max((n for _, n in sizes.values()), default=0) <= binning.LOCAL_ROUND_MAX_VALUES:
+    small = max((n for _, n in sizes.values()), default=0) <= binning.LOCAL_ROUND_MAX_VALUES
+    if small:
         # Every feature's histogram fits one task: cluster it by feature once, so
         # the per-feature aggregates, windows and joins below need no shuffle.
         clustered = hist.repartition("feature").persist()
@@ -87,7 +88,7 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
     disc_hist = hist.where(F.col("feature").isin(*discrete))
     cont_hist = hist.where(~F.col("feature").isin(*discrete))
     disc = add_woe(binning.category_bins(disc_hist))
-    cuts = binning.best_ks_bins(cont_hist, bin_num, special)
+    cuts = binning.best_ks_bins(cont_hist, bin_num, special, per_feature_task=small)
     continuous = spark.createDataFrame([(f,) for f in features if f not in discrete], "feature string")
     cont = add_woe(binning.bin_counts(cont_hist, cuts, special, features=continuous))
     table = add_iv(disc.unionByName(cont)).join(typed, "feature", "inner")
@@ -149,10 +150,10 @@ MAX_BIN_ROWS = 200_000
 def collect_bins(bin_table: DataFrame, features: Sequence[str] | None = None) -> list:
     """Bring the bin table's rows to the driver after checking its size."""
     t = bin_table if features is None else bin_table.where(F.col("feature").isin(*features))
-    n = t.count()
-    if n > MAX_BIN_ROWS:
-        raise ValueError(f"bin table has {n} rows, more than the {MAX_BIN_ROWS} that encoding inlines")
-    return t.select("feature", "bin", "kind", "value", "lower", "upper", "woe").collect()
+    rows = t.select("feature", "bin", "kind", "value", "lower", "upper", "woe").limit(MAX_BIN_ROWS + 1).collect()
+    if len(rows) > MAX_BIN_ROWS:
+        raise ValueError(f"bin table has more than the {MAX_BIN_ROWS} rows that encoding inlines")
+    return rows
 
 
 def woe_transform_wide(df: DataFrame, bin_table: DataFrame, features: Sequence[str] | None = None,
