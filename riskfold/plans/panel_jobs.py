@@ -279,5 +279,6 @@ def snapshot_feature_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binarize_label(spark: SparkSession, root: str) -> DataFrame:
-    """panel_snapshots with grade replaced by a binary label; grades 1, negative and NULL dropped."""
-    return prepare.binarize_label(table(spark, root, "panel_snapshots"))
+    """panel_snapshots with grade turned into a trailing binary label; grades 1, negative and NULL dropped."""
+    out = prepare.binarize_label(table(spark, root, "panel_snapshots"))
+    return out.select(*[c for c in out.columns if c != "label"], "label")
