@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import nan_to_null, round_half_even
@@ -203,3 +203,31 @@ def drift_against_first(df: DataFrame, group: Sequence[str], period: str, score:
     if places is not None:
         total = round_half_even(total, places)
     return j.select(*group, period, F.col("n").cast("long").alias("n"), total.alias("psi"))
+
+
+def psi_of_bins(binned: DataFrame, side: str, expected, actual, group: Sequence[str] = ("feature",),
+                bin_col: str = "bin", places: int | None = 5) -> DataFrame:
+    """Stability of a binned distribution between two sides of ``side``, per group.
+
+    ``binned`` has one row per observation: its group, bin and side.  Shares
+    are over each side's rows of the group; bins empty on either side are
+    skipped.  Columns: group..., bins, n_expected, n_actual, psi.
+    """
+    group = list(group)
+    s = F.col(side)
+    counts = binned.where(s.isin(expected, actual)).groupBy(*group, bin_col).agg(
+        F.count_if(s == F.lit(expected)).alias("__e"), F.count_if(s == F.lit(actual)).alias("__a"))
+    w = Window.partitionBy(*group)
+    shares = counts.select(
+        *group, "__e", "__a", F.sum("__e").over(w).alias("__ne"), F.sum("__a").over(w).alias("__na"))
+    es = F.try_divide(F.col("__e").cast("double"), F.col("__ne").cast("double"))
+    as_ = F.try_divide(F.col("__a").cast("double"), F.col("__na").cast("double"))
+    part = F.when((F.col("__e") > 0) & (F.col("__a") > 0), (as_ - es) * F.log(as_ / es))
+    agg = shares.groupBy(*group).agg(
+        F.count(F.lit(1)).cast("int").alias("bins"), F.first("__ne").cast("long").alias("n_expected"),
+        F.first("__na").cast("long").alias("n_actual"), F.sum(part).alias("__psi"))
+    val = F.coalesce(F.col("__psi"), F.lit(0.0))
+    if places is not None:
+        val = round_half_even(val, places)
+    val = F.when((F.col("n_expected") > 0) & (F.col("n_actual") > 0), val)
+    return agg.select(*group, "bins", "n_expected", "n_actual", val.alias("psi"))

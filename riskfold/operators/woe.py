@@ -96,9 +96,12 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
 
 
 def woe_expressions(bin_rows: list, unseen: float = 0.0, special=binning.negative_is_special,
-                    closed: str = "right") -> dict[str, Column]:
+                    closed: str = "right", field: str = "woe") -> dict[str, Column]:
     """Column expression per feature that replaces a value by its bin's WOE.
 
+    With ``field="bin"`` the expression gives the bin number instead (a
+    feature with a single bin then gives that bin).
+
     ``bin_rows`` are collected bin-table rows (per-feature metadata whose size
     is bounded by features x bins, never by data).  NULL and NaN take the
     missing bin's WOE; special and discrete values match exactly; regular
@@ -113,7 +116,7 @@ def woe_expressions(bin_rows: list, unseen: float = 0.0, special=binning.negativ
         rows = sorted(rows, key=lambda r: r["bin"])
         x = F.nanvl(F.col(f"`{feat}`").cast("double"), F.lit(None).cast("double"))
         if len(rows) == 1:
-            out[feat] = F.lit(0.0)
+            out[feat] = F.lit(0.0) if field == "woe" else F.lit(float(rows[0][field]))
             continue
         expr = None
 
@@ -123,10 +126,10 @@ def woe_expressions(bin_rows: list, unseen: float = 0.0, special=binning.negativ
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
 
         missing = [r for r in rows if r["kind"] == "missing"]
-        add(x.isNull(), missing[0]["woe"] if missing else unseen)
+        add(x.isNull(), missing[0][field] if missing else unseen)
         for r in rows:
             if r["kind"] in ("special", "category"):
-                add(x == F.lit(float(r["value"])), r["woe"])
+                add(x == F.lit(float(r["value"])), r[field])
         if any(r["kind"] == "interval" for r in rows):
             add(special(x), unseen)
             for r in rows:
@@ -139,7 +142,7 @@ def woe_expressions(bin_rows: list, unseen: float = 0.0, special=binning.negativ
                 else:
                     cond = ((F.lit(True) if lo is None else x >= F.lit(float(lo)))
                             & (F.lit(True) if hi is None else x < F.lit(float(hi))))
-                add(cond, r["woe"])
+                add(cond, r[field])
         out[feat] = expr.otherwise(F.lit(float(unseen)))
     return out
 

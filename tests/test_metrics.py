@@ -72,3 +72,15 @@ def test_psi_matches_formula(spark):
     a = {0: 0.25, 1: 0.75}
     want = sum((a[i] - e[i]) * math.log(a[i] / e[i]) for i in (0, 1))
     assert math.isclose(got, round(want, 5), abs_tol=1e-5)
+
+
+def test_psi_of_bins_matches_formula(spark):
+    # (feature, bin, side): feature f shifts, feature g does not
+    rows = ([("f", 0, "e")] * 6 + [("f", 1, "e")] * 4 + [("f", 0, "a")] * 2 + [("f", 1, "a")] * 6
+            + [("f", 2, "a")] * 2 + [("g", 0, "e")] * 3 + [("g", 0, "a")] * 3)
+    df = spark.createDataFrame(rows, "feature string, bin int, side string")
+    got = {r["feature"]: r for r in metrics.psi_of_bins(df, "side", "e", "a").collect()}
+    want = (0.2 - 0.6) * math.log(0.2 / 0.6) + (0.6 - 0.4) * math.log(0.6 / 0.4)
+    assert math.isclose(got["f"]["psi"], round(want, 5), abs_tol=1e-9)
+    assert (got["f"]["bins"], got["f"]["n_expected"], got["f"]["n_actual"]) == (3, 10, 10)
+    assert got["g"]["psi"] == 0.0
