@@ -83,8 +83,8 @@ def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[
                          search_tol: float = 1e-8, search_max_iter: int = 300):
     """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the refit best.
 
-    Fits run concurrently from a thread pool; the held-out scores of all fits
-    are unioned and their AUCs computed in one grouped job.  Candidate fits
+    Fits run concurrently from a thread pool, each scoring its held-out fold
+    in a small AUC job of its own.  Candidate fits
     only rank the grid, so they stop at ``search_tol``; the chosen candidate
     is refit on all rows to full precision.
     Returns (results DataFrame, best model, (c, penalty)).
@@ -103,17 +103,17 @@ def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[
         train = data.where(F.col("fold") != k)
         model = logistic_regression(c, p, total - counts.get(k, 0), search_max_iter, search_tol).fit(train)
         held = probability_of_bad(model, data.where(F.col("fold") == k).select("label", FEATURES_COL))
-        return held.select(F.lit(c).alias("c"), F.lit(p).alias("penalty"), F.lit(k).alias("fold"),
-                           "label", "score")
+        return c, p, auc_ks(held, places=None, keep_histogram=False).first()["auc"]
 
+    # One small AUC job per fit: the plan of each stays the size of one fit.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(run, tasks))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    fold_auc = auc_ks(union, ["c", "penalty", "fold"], places=None)
-    means = {(r["c"], r["penalty"]): r["mean_auc"] for r in
-             fold_auc.groupBy("c", "penalty").agg(F.avg("auc").alias("mean_auc")).collect()}
+        fold_aucs = list(pool.map(run, tasks))
+    sums: dict = {}
+    for c, p, auc in fold_aucs:
+        if auc is not None:
+            n, total_auc = sums.get((c, p), (0, 0.0))
+            sums[(c, p)] = (n + 1, total_auc + auc)
+    means = {key: t / n for key, (n, t) in sums.items()}
     best_i, best_v = 0, None
     for i, key in enumerate(grid):
         v = means.get(key)
@@ -286,9 +286,14 @@ def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds:
         union = parts[0]
         for x in parts[1:]:
             union = union.unionByName(x)
-        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None)
-        return sorted((r["round"], r["mean_auc"]) for r in
-                      per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
+        # The per-round margins feed several passes of the AUC; keep them for
+        # this curve only.
+        union = union.persist()
+        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None, keep_histogram=False)
+        curve = sorted((r["round"], r["mean_auc"]) for r in
+                       per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
+        union.unpersist()
+        return curve
 
     first = min(max_rounds, first_rounds or 2 * patience)
     for rounds in sorted({first, max_rounds}):
