@@ -79,7 +79,7 @@ LR_GRID_PENALTY = ["l1", "l2"]
 
 
 def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[float] = LR_GRID_C,
-                         penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 8,
+                         penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 4,
                          search_tol: float = 1e-8, search_max_iter: int = 300):
     """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the refit best.
 
