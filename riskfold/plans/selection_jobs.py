@@ -91,8 +91,8 @@ def woe_transform(spark: SparkSession, root: str) -> DataFrame:
     """Every delinquency row and counter replaced by the WOE of its training bin."""
     ds = delinquency(spark, root)
     rows = split_rows(ds)
+    # Encoding inlines the collected bins, so the fitted table is computed once.
     bt = fit_on_training(rows, OD_FEATURES)
-    bt = fixed_table(bt)
     return woe.woe_transform_long(ds, bt, OD_FEATURES, keep=["entity"])
 
 
@@ -163,7 +163,6 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
     ds = delinquency(spark, root)
     rows = split_rows(ds)
     bt = fit_on_training(rows, OD_FEATURES)
-    bt = fixed_table(bt)
     enc = woe.woe_transform_wide(ds, bt, list(FIXED_WEIGHTS), keep=["entity"])
     z = F.lit(FIXED_INTERCEPT)
     for f, w in FIXED_WEIGHTS.items():
