@@ -41,3 +41,21 @@ def test_cut_maximises_ks_over_valid_values(spark):
                 best = (v, ks)
     assert got[0]["cut"] == best[0]
     assert abs(got[0]["ks"] - best[1]) < 1e-12
+
+
+def test_bin_expressions_place_values_in_their_bins(spark):
+    from riskfold.operators import woe
+
+    # Bin rows of one continuous feature: missing, one special code, three intervals.
+    bins = [{"feature": "f", "bin": 0, "kind": "missing", "value": None, "lower": None, "upper": None, "woe": 0.5},
+            {"feature": "f", "bin": 1, "kind": "special", "value": -1.0, "lower": None, "upper": None, "woe": 0.1},
+            {"feature": "f", "bin": 2, "kind": "interval", "value": None, "lower": None, "upper": 2.0, "woe": -0.2},
+            {"feature": "f", "bin": 3, "kind": "interval", "value": None, "lower": 2.0, "upper": 5.0, "woe": 0.3},
+            {"feature": "f", "bin": 4, "kind": "interval", "value": None, "lower": 5.0, "upper": None, "woe": 0.9}]
+    df = spark.createDataFrame([(None,), (float("nan"),), (-1.0,), (-7.0,), (0.0,), (2.0,), (2.5,), (5.0,), (9.0,)],
+                               "f double")
+    b = woe.woe_expressions(bins, unseen=-1.0, field="bin")["f"]
+    w = woe.woe_expressions(bins)["f"]
+    got = [(r["b"], r["w"]) for r in df.select(b.alias("b"), w.alias("w")).collect()]
+    assert [x for x, _ in got] == [0, 0, 1, -1, 2, 2, 3, 3, 4]
+    assert [x for _, x in got] == [0.5, 0.5, 0.1, 0.0, -0.2, -0.2, 0.3, 0.3, 0.9]
