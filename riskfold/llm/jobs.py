@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskfold.llm.bpe import encode_and_decode
 from riskfold.llm.packing import pack, token_pieces
 from riskfold.llm.passages import remove_repeated_passages
+from riskfold.llm.similarity import near_duplicates
 from riskfold.llm.toxicity import fit_toxicity, score_toxicity
 from riskfold.llm.warc import read_archives, write_archives
 
@@ -54,3 +55,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
     return score_toxicity(_documents(spark, root), model, score_col="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document: five-word shingles, similarity of 0.75 or more."""
+    return near_duplicates(_documents(spark, root)).withColumnRenamed("id", "doc_id")

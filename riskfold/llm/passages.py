@@ -14,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.llm.hashing import WordHasher, grams, mix, small_batches
-from riskfold.llm.sketch import cells_for, count_repeats
+from riskfold.llm.hashing import WordHasher, grams, small_batches
+from riskfold.llm.sketch import cells_for, count_hashes
 
+WINDOW = "hash long, id long, place long"
 ADDED = ("kept_text", "n_words", "n_removed")
 
 
@@ -48,8 +49,8 @@ class Windows:
         new[1:] = (self.anchor[1:] != self.anchor[:-1]) | (self.text[1:] != self.text[:-1])
         return self.anchor[new]
 
-    def hashes(self, salt: int) -> np.ndarray:
-        return grams(mix(self.words + np.uint64(salt)), self.window)[self.start]
+    def hashes(self) -> np.ndarray:
+        return grams(self.words, self.window)[self.start]
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,34 +65,55 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     like an added one are replaced.
     """
     docs = docs.drop(*ADDED)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text <> ''")
+    copied = context.broadcast(count_hashes(texts, "text", text_hashes, cells_for(texts, "text", 100)))
     # neighbouring windows share anchors: about one for each (window + 3) / 4 words of six bytes
     cells = cells_for(texts, "text", 6 * (window + 3) / 4)
-    sketch = docs.sparkSession.sparkContext.broadcast(count_repeats(texts, "text", lambda column: Windows(column, window).anchors(), cells))
+    sketch = context.broadcast(count_hashes(texts, "text", lambda column: Windows(column, window).anchors(), cells))
+
+    def only(repeated: bool) -> DataFrame:
+        """Texts that may have a copy, or those that have none."""
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "text"):
+                yield batch.filter(pa.array(copied.value.repeated(text_hashes(batch.column("text"))) == repeated))
+        return texts.mapInArrow(lambda batches: kept(batches) if repeated else candidates(kept(batches)), "id long, text string" if repeated else WINDOW)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = Windows(batch.column("text"), window)
             keep = sketch.value.repeated(found.anchor)
-            ids = batch.column("id").to_numpy()[found.text[keep]]
-            yield pa.record_batch({
-                "hash": found.hashes(1)[keep].view(np.int64), "check": found.hashes(2)[keep].astype(np.uint32).view(np.int32),
-                "id": ids, "text_key": _text_keys(batch.column("text"))[found.text[keep]], "position": found.position[keep].astype(np.int32)})
-
-    windows = texts.mapInArrow(candidates, "hash long, check int, id long, text_key long, position int")
-    earliest = (windows.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                .where("first < last").drop("last"))
-    repeats = (windows.join(earliest, ["hash", "check"]).where("id > first")
-               .groupBy("id", "text_key").agg(F.collect_list("position").alias("positions")))
-    held = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.crc32(F.col(text_col).cast("binary")).alias("text_key"))
-    joined = held.join(repeats, ["id", "text_key"], "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "positions")
+            text = found.text[keep]
+            yield pa.record_batch({"hash": found.hashes()[keep].view(np.int64), "id": batch.column("id").to_numpy()[text],
+                                   "place": _text_keys(batch.column("text"))[text] << 32 | found.position[keep]})
+
+    # of equal texts only the first is compared window by window: the others go whole
+    copies = only(True)
+    windows = only(False).union(copies.groupBy("text").agg(F.min("id").alias("id")).select("id", "text").mapInArrow(candidates, WINDOW))
+    earliest = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    repeats = (windows.join(earliest, "hash").where("id > first").groupBy("id", F.shiftright("place", 32).alias("text_key"))
+               .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(2**32 - 1))).alias("positions")))
+    keys = copies.select("id", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), _text_key("text"))
+    later = (keys.join(keys.groupBy("sha").agg(F.min("id").alias("first")), "sha").where("id > first").select("id", "text_key").distinct()
+             .withColumn("positions", F.array(F.lit(-1).cast("long"))))
+    held = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), _text_key(text_col))
+    joined = held.join(repeats.union(later), ["id", "text_key"], "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "positions")
     schema = T.StructType([T.StructField("row", held.schema["row"].dataType), *T._parse_datatype_string("kept_text string, n_words long, n_removed long").fields])
     return joined.mapInArrow(lambda batches: _removed(batches, window), schema).select("row.*", *ADDED)
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """One hash per non-empty text."""
+    return WordHasher(separators=np.zeros(256, bool))(texts)[1]
+
+
+def _text_key(column: str) -> Column:
+    """31 bits that tell apart different texts under one id."""
+    return F.shiftright(F.crc32(F.col(column).cast("binary")), 1).alias("text_key")
+
+
 def _text_keys(texts: pa.Array) -> np.ndarray:
-    """CRC-32 of each text: tells apart different texts under one id."""
-    return np.array([zlib.crc32(t.encode()) for t in texts.to_pylist()], np.int64)
+    return np.array([zlib.crc32(t.encode()) >> 1 for t in texts.to_pylist()], np.int64)
 
 
 def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +122,9 @@ def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for text, positions in zip(batch.column("text"), batch.column("positions")):
             words = (text.as_py() or "").encode().split()
             n_words.append(len(words))
-            if positions.is_valid:
+            if positions.is_valid and positions.values[0].as_py() < 0:  # a later copy of a whole text
+                words = words if len(words) < window else []
+            elif positions.is_valid:
                 step = np.zeros(len(words) + 1, np.int64)
                 at = np.unique(positions.values.to_numpy())
                 step[at] += 1

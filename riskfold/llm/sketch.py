@@ -1,10 +1,11 @@
-"""A count-min sketch over hashes computed from a text column, kept as "seen at least twice" bits.
+"""Count-min sketches over hashes computed from a text or binary column.
 
 Each task counts its own hashes; the partial counts are merged cell by cell.
-Estimates never fall below the true count, so a hash that occurs twice always
-passes.  The finished sketch takes ``ROWS * cells / 8`` bytes whatever the
-corpus: at most 128 MB at :data:`MOST_CELLS`.  Beyond a quarter as many hashes
-it lets more unrepeated ones pass, which costs shuffle volume, never results.
+Estimates never fall below the true count, so what occurs twice is always seen
+as repeated.  A finished sketch has a fixed size whatever the corpus: a bit per
+cell and row, at most 128 MB at :data:`MOST_CELLS`.  With more than a quarter
+as many hashes it lets more unrepeated ones pass, which costs shuffle volume,
+never results.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.hashing import small_batches
 
-ROWS = 2
 LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 29
 _SLICE = 1 << 20
 _FLUSH = 1 << 21
@@ -28,28 +28,33 @@ def _cells(hashes: np.ndarray, row: int, cells: int) -> np.ndarray:
     return ((hashes >> np.uint64(32 * row)) & np.uint64(cells - 1)).astype(np.uint32)
 
 
-class RepeatSketch:
-    """Answers which hashes may have occurred at least twice."""
+class CountMin:
+    """Merged counts, kept in full or as "at least two" bits."""
 
-    def __init__(self, cells: int, bits: list[np.ndarray]):
-        self.cells, self.bits = cells, bits
+    def __init__(self, cells: int, rows: list[np.ndarray]):
+        self.cells, self.rows = cells, rows
 
     def repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes may have been counted at least twice; for a sketch of bits."""
         keep = np.ones(len(hashes), bool)
-        for row, bits in enumerate(self.bits):
+        for row, bits in enumerate(self.rows):
             at = _cells(hashes, row, self.cells)
             keep &= (bits[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8)) & np.uint8(1) == 1
         return keep
 
+    def estimate(self, hashes: np.ndarray) -> np.ndarray:
+        """Upper bounds of the counts; for a sketch of full counts."""
+        return np.minimum.reduce([counts[_cells(hashes, row, self.cells)] for row, counts in enumerate(self.rows)])
+
 
 def cells_for(docs: DataFrame, column: str, bytes_per_hash: float) -> int:
-    """A power of two of about four cells for each hash that the column will yield."""
+    """A power of two of at least four cells for each hash that the column will yield."""
     size = docs.agg(F.sum(F.octet_length(column).cast("long"))).first()[0] or 0
     return min(MOST_CELLS, max(LEAST_CELLS, 1 << int(4 * size / bytes_per_hash).bit_length()))
 
 
-def count_repeats(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], cells: int) -> RepeatSketch:
-    """Sketch ``hashes(texts)`` over the whole column; one pass and a shuffle of the touched cells."""
+def count_hashes(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], cells: int, rows: int = 2, full: bool = False) -> CountMin:
+    """Sketch ``hashes(values)`` over the whole column; one pass and a shuffle of the touched cells."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -63,41 +68,32 @@ def count_repeats(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.
             yield from counted(np.concatenate(held))
 
     def counted(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for row in range(ROWS):
+        codec = pa.Codec("zstd")
+        for row in range(rows):
             at, times = np.unique(_cells(found, row, cells), return_counts=True)
             cuts = np.searchsorted(at, np.arange(0, cells + 1, _SLICE))
             slices = [s for s in range(len(cuts) - 1) if cuts[s] < cuts[s + 1]]
-            # cell steps within a slice, doubled, plus one where the cell was hit more than once
-            blocks = [((np.diff(at[cuts[s]:cuts[s + 1]].astype(np.int64), prepend=s * _SLICE) << 1) | (times[cuts[s]:cuts[s + 1]] > 1)).astype(np.uint32) for s in slices]
-            codec = pa.Codec("zstd")
+            blocks = [np.concatenate([np.diff(at[cuts[s]:cuts[s + 1]].astype(np.int64), prepend=s * _SLICE), times[cuts[s]:cuts[s + 1]]]).astype(np.uint32) for s in slices]
             yield pa.record_batch({
                 "slice": pa.array([row * (cells // _SLICE) + s for s in slices], pa.int32()),
                 "size": pa.array([len(b) for b in blocks], pa.int32()),
-                "block": pa.array([codec.compress(_planes(b), asbytes=True) for b in blocks], pa.binary())})
+                # byte planes one after another: small numbers then take little over a byte
+                "block": pa.array([codec.compress(b.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True) for b in blocks], pa.binary())})
 
     def merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(_SLICE, np.uint8)
+        count = np.zeros(_SLICE, np.uint32)
         for batch in batches:
             for size, block in zip(batch["size"].to_pylist(), batch["block"].to_pylist()):
-                codes = _from_planes(pa.Codec("zstd").decompress(block, 4 * size, asbytes=True), size)
-                at = np.cumsum(codes >> np.uint32(1))
-                count[at] = np.minimum(count[at] + 1 + (codes & np.uint32(1)), 2)
-        yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int32()),
-                               "bits": pa.array([np.packbits(count > 1, bitorder="little").tobytes()], pa.binary())})
+                planes = np.frombuffer(pa.Codec("zstd").decompress(block, 4 * size, asbytes=True), np.uint8).reshape(4, size)
+                steps, times = np.ascontiguousarray(planes.T).view(np.uint32).ravel().reshape(2, -1)
+                count[np.cumsum(steps)] += times
+        out = count if full else np.packbits(count > 1, bitorder="little")
+        yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([out.tobytes()], pa.binary())})
 
     blocks = docs.select(column).mapInArrow(partial, "slice int, size int, block binary")
-    rows = blocks.groupBy("slice").applyInArrow(merged, "slice int, bits binary").toLocalIterator()
-    bits = [np.zeros(cells // 8, np.uint8) for _ in range(ROWS)]
-    for r in rows:
+    kind, width = (np.uint32, _SLICE) if full else (np.uint8, _SLICE // 8)
+    out = [np.zeros(cells // _SLICE * width, kind) for _ in range(rows)]
+    for r in blocks.groupBy("slice").applyInArrow(merged, "slice int, cells binary").toLocalIterator():
         row, s = divmod(r["slice"], cells // _SLICE)
-        bits[row][s * _SLICE // 8:(s + 1) * _SLICE // 8] = np.frombuffer(r["bits"], np.uint8)
-    return RepeatSketch(cells, bits)
-
-
-def _planes(codes: np.ndarray) -> bytes:
-    """The four byte planes one after another: small steps then compress to little over a byte."""
-    return codes.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _from_planes(data: bytes, size: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, size).T).view(np.uint32).ravel()
+        out[row][s * width:(s + 1) * width] = np.frombuffer(r["cells"], kind)
+    return CountMin(cells, out)
