@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.session import fresh_dir
+from riskfold.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stored in the shared work folder, which also keeps the plans short.
     """
     spark = links.sparkSession
-    links = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while state != (state := _state(links)):
         both = links.union(links.select("b", "a")).toDF("a", "b")
@@ -24,15 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         below = links.join(lowest, "a")
-        links = _stored(below.select("a", F.col("low").alias("b")).union(below.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct())
+        links = stored(below.select("a", F.col("low").alias("b")).union(below.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(), "links")
     return links.toDF("id", "component").union(links.select("b", "b").distinct())
 
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    path = fresh_dir(links.sparkSession, "links")
-    links.write.parquet(path)
-    return links.sparkSession.read.parquet(path)

@@ -101,7 +101,7 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
     for batch in batches:
         if not batch.num_rows:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from riskfold.llm.hashing import WordHasher, grams, small_batches
 from riskfold.llm.sketch import cells_for, count_hashes
+from riskfold.llm.storage import stored
 
 WINDOW = "hash long, id long, place long"
 ADDED = ("kept_text", "n_words", "n_removed")
@@ -96,8 +97,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     keys = copies.select("id", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), _text_key("text"))
     later = (keys.join(keys.groupBy("sha").agg(F.min("id").alias("first")), "sha").where("id > first").select("id", "text_key").distinct()
              .withColumn("positions", F.array(F.lit(-1).cast("long"))))
+    removals = stored(repeats.union(later), "removals")
+    copied.destroy()
+    sketch.destroy()
     held = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), _text_key(text_col))
-    joined = held.join(repeats.union(later), ["id", "text_key"], "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "positions")
+    joined = held.join(removals, ["id", "text_key"], "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "positions")
     schema = T.StructType([T.StructField("row", held.schema["row"].dataType), *T._parse_datatype_string("kept_text string, n_words long, n_removed long").fields])
     return joined.mapInArrow(lambda batches: _removed(batches, window), schema).select("row.*", *ADDED)
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from riskfold.llm.components import connected_components
 from riskfold.llm.hashing import WordHasher, grams, mix, small_batches
 from riskfold.llm.sketch import cells_for, count_hashes
-from riskfold.session import fresh_dir
+from riskfold.llm.storage import stored
 
 #: Members of a block; a group of any size is compared block by block.
-BLOCK = 256
+BLOCK = 64
 #: Bytes of pivots that a task remembers while it looks for the first links.
-_PIVOT_BYTES = 64 << 20
+_PIVOT_BYTES = 24 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -81,12 +81,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
                 "sum": np.array([s for s, _ in sums], np.uint64).view(np.int64), "xor": np.array([x for _, x in sums], np.uint64).view(np.int64),
                 "tokens": pa.array([None if s is None else s.tobytes() for s in tokens], pa.binary())})
 
-    described_docs = _stored(texts.mapInArrow(described, "id long, n_shingles long, sum long, xor long, tokens binary"), "shingles")
+    described_docs = stored(texts.mapInArrow(described, "id long, n_shingles long, sum long, xor long, tokens binary"), "shingles")
+    seen.destroy()
     linked = described_docs.where("tokens is not null and id is not null")
     same_set = ["n_shingles", "sum", "xor"]
-    sets = _stored(linked.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")).select("id", "tokens"), "sets")
+    sets = stored(linked.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")).select("id", "tokens"), "sets")
     copies = linked.select("id", *same_set).join(linked.groupBy(*same_set).agg(F.min("id").alias("first")), same_set).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    grouped = _stored(first_links(sets, percent), "links")
+    grouped = stored(first_links(sets, percent), "links")
     found = grouped.union(group_links(sets, connected_components(grouped), percent))
     components = connected_components(found.union(copies))
     return described_docs.select("id", "n_shingles").join(components, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
@@ -148,12 +149,13 @@ def group_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
     member = (sets.select("id").join(components.join(group, "component"), "id", "left")
               .select("id", F.coalesce("component", "id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"))
               .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK).cast("long"))))
-    member = _stored(member, "groups")
+    member = stored(member, "groups")
     tokens = sets.mapInArrow(rarest, "id long, token long").join(member, "id")
     matrix = tokens.select("token", F.struct("members", "component").alias("other"), F.col("block").alias("other_block")).distinct()
     asked = (tokens.select("token", "id", F.struct("members", "component").alias("own")).join(matrix, "token").where("own < other")
              .select("id", F.col("other.component").alias("component"), F.col("other_block").alias("block")).distinct())
-    asked = _stored(asked, "asked")
+    asked = stored(asked, "asked")
+    counts.destroy()
     opened = (sets.join(member.join(asked.select("component", "block").distinct(), ["component", "block"], "left_semi"), "id")
               .groupBy("component", "block").agg(F.collect_list(F.struct("id", "tokens")).alias("members")))
     pairs = asked.join(sets, "id").join(opened, ["component", "block"]).select("id", "tokens", "members")
@@ -174,9 +176,3 @@ def group_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
 
 def _tokens(column: pa.Array) -> np.ndarray:
     return np.concatenate([np.frombuffer(t, np.uint64) for t in column.to_pylist()])
-
-
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
