@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.bpe import encode_and_decode
+from riskfold.llm.fingerprints import compare_with_edits
+from riskfold.llm.mtree import exact_top_k
 from riskfold.llm.packing import pack, token_pieces
 from riskfold.llm.passages import remove_repeated_passages
 from riskfold.llm.similarity import near_duplicates
@@ -60,3 +62,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document: five-word shingles, similarity of 0.75 or more."""
     return near_duplicates(_documents(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how much it resembles that of an edited copy and of the next document."""
+    return compare_with_edits(_documents(spark, root))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, by inner product of 1/256 steps, of every 50th embedding among all others."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
+    vectors = (spark.read.parquet(f"{root}/embeddings.parquet").where(finite)
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
