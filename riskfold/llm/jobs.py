@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.bpe import encode_and_decode
+from riskfold.llm.extraction import extract_text
 from riskfold.llm.fingerprints import compare_with_edits
+from riskfold.llm.language_model import score_texts
 from riskfold.llm.mtree import exact_top_k
 from riskfold.llm.packing import pack, token_pieces
 from riskfold.llm.passages import remove_repeated_passages
@@ -75,3 +77,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = (spark.read.parquet(f"{root}/embeddings.parquet").where(finite)
                .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
     return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without menus, notices, adverts, forms and comments."""
+    pages = extract_text(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model that six sevenths of them train."""
+    return score_texts(_documents(spark, root), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
