@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,12 +89,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     sets = stored(linked.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")).select("id", "tokens"), "sets")
     copies = linked.select("id", *same_set).join(linked.groupBy(*same_set).agg(F.min("id").alias("first")), same_set).select(F.col("id").alias("a"), F.col("first").alias("b"))
     grouped = stored(first_links(sets, percent), "links")
-    found = grouped.union(group_links(sets, connected_components(grouped), percent))
+    counts = spark.sparkContext.broadcast(count_hashes(sets, "tokens", _tokens, 1 << 22, full=True))
+    # what the first pass left of a large group soon finds it; then every remaining pair of groups is settled
+    found = stored(grouped.union(group_links(sets, connected_components(grouped), counts, percent, largest_only=True)), "links")
+    found = found.union(group_links(sets, connected_components(found), counts, percent))
+    counts.destroy()
     components = connected_components(found.union(copies))
     return described_docs.select("id", "n_shingles").join(components, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def first_links(sets: DataFrame, percent: int, keys: int = 2) -> DataFrame:
+def first_links(sets: DataFrame, percent: int, keys: int = 1) -> DataFrame:
     """Links (a, b) between sets and the first similar set met with the same smallest hash.
 
     Tasks link what they can among their own rows and pass on only the pivots,
@@ -132,10 +137,13 @@ def first_links(sets: DataFrame, percent: int, keys: int = 2) -> DataFrame:
     return spread.repartition("key").sortWithinPartitions("key", "a").mapInArrow(starred, schema).where("b is not null").select("a", "b")
 
 
-def group_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """At least one link (a, b) between any two groups that have one; the smaller group asks."""
-    spark = sets.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(sets, "tokens", _tokens, 1 << 22, full=True))
+def group_links(sets: DataFrame, components: DataFrame, counts: Broadcast, percent: int, largest_only: bool = False) -> DataFrame:
+    """At least one link (a, b) between any two groups that have one; the smaller group asks.
+
+    ``counts`` is a sketch of how many sets hold a token.  With
+    ``largest_only`` each set asks just one block of the largest group that may
+    hold a similar one.
+    """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rarest tokens of each set, one more than two similar sets can both miss."""
@@ -153,12 +161,14 @@ def group_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
     tokens = sets.mapInArrow(rarest, "id long, token long").join(member, "id")
     matrix = tokens.select("token", F.struct("members", "component").alias("other"), F.col("block").alias("other_block")).distinct()
     asked = (tokens.select("token", "id", F.struct("members", "component").alias("own")).join(matrix, "token").where("own < other")
-             .select("id", F.col("other.component").alias("component"), F.col("other_block").alias("block")).distinct())
-    asked = stored(asked, "asked")
-    counts.destroy()
-    opened = (sets.join(member.join(asked.select("component", "block").distinct(), ["component", "block"], "left_semi"), "id")
-              .groupBy("component", "block").agg(F.collect_list(F.struct("id", "tokens")).alias("members")))
-    pairs = asked.join(sets, "id").join(opened, ["component", "block"]).select("id", "tokens", "members")
+             .select("id", "other", "other_block").distinct())
+    if largest_only:
+        asked = asked.groupBy("id").agg(F.max(F.struct("other", F.xxhash64("id", "other_block"), "other_block")).alias("one")).select("id", "one.other", "one.other_block")
+    asked = stored(asked.select("id", F.col("other.component").alias("component"), F.col("other_block").alias("block")), "asked")
+    answering = member.join(asked.select("component", "block").distinct(), ["component", "block"], "left_semi").select("id", "component", "block")
+    involved = stored(sets.join(asked.select("id").union(answering.select("id")).distinct(), "id"), "involved")
+    opened = involved.join(answering, "id").groupBy("component", "block").agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
+    pairs = asked.join(involved, "id").join(opened, ["component", "block"]).select("id", "tokens", "members")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +181,7 @@ def group_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
                 links += next(([(own, other)] for other, r in rows if similar(r, row, percent)), [])
             yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return pairs.mapInArrow(compared, "a long, b long")
+    return stored(pairs.mapInArrow(compared, "a long, b long"), "links")
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
