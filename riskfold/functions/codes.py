@@ -35,11 +35,11 @@ def recode_label(c, mapping: dict[int, int] | None = None, missing: int = 2) ->
     return expr.cast("int")
 
 
-def age_from_id(c, reference_year: int = 2019, start: int = 7, length: int = 4) -> Column:
+def age_from_id(c, reference_year: int = 2019, start: int = 7, length: int = 4, oldest: int = 120) -> Column:
     """Age as ``reference_year`` minus the birth year in characters 7-10 of an ID.
 
-    A missing ID, or one whose characters are not a year, gives 0.
+    A missing ID, or one whose characters are no year of the last ``oldest``
+    years, gives 0.
     """
-    raw = F.substring(_col(c).cast("string"), start, length)
-    year = raw.try_cast("int")
-    return F.coalesce(F.lit(reference_year) - year, F.lit(0)).cast("int")
+    year = F.substring(_col(c).cast("string"), start, length).try_cast("int")
+    return F.when(year.between(reference_year - oldest, reference_year), reference_year - year).otherwise(0).cast("int")

@@ -138,6 +138,5 @@ def write_features_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_from_id(spark: SparkSession, root: str) -> DataFrame:
-    """Age from characters 7-10 of each cohort line's cleaned ID (0 when they are no year)."""
-    ids = cohort_id_lists(spark, root)
-    return ids.select("cohort", "line_no", "id", C.age_from_id("id").alias("age"))
+    """Age of every captured identity, from the birth year in its national ID (0 when there is none)."""
+    return table(spark, root, "identity_records").select("entity", "captured_on", C.age_from_id(F.trim("national_id")).alias("age"))

@@ -89,13 +89,17 @@ def psi_right_closed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per model version and period: rows, confusion metrics, AUC, KS and early-to-late PSI."""
+    """Per model version and period: rows, confusion metrics, AUC, KS and early-to-late PSI.
+
+    Stability compares all usable scores, also those whose outcome is not known yet.
+    """
     late = F.unix_micros(F.col("scored_at")) >= F.lit(D.utc_micros(LATE_FROM))
-    valid = _valid(spark, root).withColumn("period", F.when(late, "late").otherwise("early")).persist()
+    scored = _log(spark, root).where(nan_to_null("score").isNotNull()).withColumn("period", F.when(late, "late").otherwise("early"))
+    valid = metrics.valid_scores(scored)
     group = ["model_version", "period"]
     cm = metrics.classification_metrics(valid, group)
     ak = metrics.auc_ks(valid, group)
-    stab = metrics.psi(valid.where(F.col("period") == "early"), valid.where(F.col("period") == "late"), VERSION)
+    stab = metrics.psi(scored.where(F.col("period") == "early"), scored.where(F.col("period") == "late"), VERSION)
     return (cm.join(ak, group).join(stab, VERSION, "left")
             .select("model_version", "period", F.col("n").alias("n_rows"), "accuracy", "precision", "recall",
                     "f1", "auc", "ks", "psi"))
