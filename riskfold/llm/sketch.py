@@ -93,7 +93,8 @@ def count_hashes(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.n
     blocks = docs.select(column).mapInArrow(partial, "slice int, size int, block binary")
     kind, width = (np.uint32, _SLICE) if full else (np.uint8, _SLICE // 8)
     out = [np.zeros(cells // _SLICE * width, kind) for _ in range(rows)]
-    for r in blocks.groupBy("slice").applyInArrow(merged, "slice int, cells binary").toLocalIterator():
+    # one job for all slices; together they are as small as the finished sketch
+    for r in blocks.groupBy("slice").applyInArrow(merged, "slice int, cells binary").collect():
         row, s = divmod(r["slice"], cells // _SLICE)
         out[row][s * width:(s + 1) * width] = np.frombuffer(r["cells"], kind)
     return CountMin(cells, out)
