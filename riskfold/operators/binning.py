@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators.ordered import running_totals
+from riskfold.sources.store import fixed_table
 
 SpecialRule = Callable[[Column], Column]
 
@@ -46,12 +47,6 @@ def regular_rows(hist: DataFrame, special: SpecialRule = negative_is_special) ->
     return hist.where(v.isNotNull() & ~special(v))
 
 
-def min_rows_table(hist: DataFrame, share: float = 0.1) -> DataFrame:
-    """(feature, min_rows): ``share`` of the feature's non-NULL rows, unrounded."""
-    return hist.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        ((F.sum("good") + F.sum("bad")).cast("double") * F.lit(share)).alias("min_rows"))
-
-
 def ks_curve(hist: DataFrame, special: SpecialRule = negative_is_special) -> DataFrame:
     """Cumulative good and bad counts and KS gap at every regular value, per feature."""
     reg = regular_rows(hist, special).select("feature", "value", "good", "bad")
@@ -68,123 +63,67 @@ def _zone_of(cuts: Column, v: Column) -> Column:
     return F.size(F.filter(cuts, lambda c: c < v))
 
 
-def _best_cut_in_zone(reg: DataFrame, zones: DataFrame, min_rows: DataFrame) -> DataFrame:
-    """Best valid cut per feature within its chosen zone.
+def _best_cuts(cum: DataFrame, zones: DataFrame) -> DataFrame:
+    """The best valid cut of each feature's zone, with the zone's goods and bads up to it.
 
-    ``reg`` carries (feature, value, good, bad, zone); ``zones`` one row per
-    feature: (feature, zone, z_n, z_good, z_bad).
-    """
-    in_zone = reg.join(zones.select("feature", "zone"), ["feature", "zone"], "inner")
-    cum = running_totals(in_zone.select("feature", "value", "good", "bad"), ["feature"], "value",
-                         ["good", "bad"])
-    j = cum.join(zones, "feature").join(min_rows, "feature")
-    left = F.col("good_cum") + F.col("bad_cum")
-    right = F.col("z_n") - left
-    num = F.abs(_exact(F.col("bad_cum")) * _exact(F.col("z_good"))
-                - _exact(F.col("good_cum")) * _exact(F.col("z_bad")))
-    valid = j.where((left >= F.col("min_rows")) & (right >= F.col("min_rows")))
-    best = valid.groupBy("feature").agg(
-        F.max(F.struct(num.alias("num"), (-F.col("value")).alias("neg_v"))).alias("best"))
-    den = _exact(F.col("z_good")) * _exact(F.col("z_bad"))
-    return best.join(zones, "feature").select(
-        "feature", (-F.col("best.neg_v")).alias("cut"),
-        (F.col("best.num").cast("double") / den.cast("double")).alias("ks"))
-
-
-# A feature whose regular histogram has at most this many distinct values is
-# cut inside one task per feature; larger ones use the two-level running sums.
-LOCAL_ROUND_MAX_VALUES = 2_000_000
-
-
-def _best_cut_per_feature_task(zoned: DataFrame, min_rows: DataFrame) -> DataFrame:
-    """Zone choice and best cut of one round with the histogram clustered by feature.
-
-    One shuffle puts each feature's histogram rows in one task; zone totals,
-    the zone choice, the running sums and the best cut then all reuse that
-    partitioning.  Only used when every feature's histogram is small enough
-    for one task (see ``LOCAL_ROUND_MAX_VALUES``).
+    ``cum`` holds the running totals of whole features; taking off what lies
+    below the zone gives the totals within it, so nothing is summed again.
     """
-    z = zoned.repartition("feature")
-    wz = Window.partitionBy("feature", "zone")
-    z = (z.withColumn("z_good", F.sum("good").over(wz)).withColumn("z_bad", F.sum("bad").over(wz))
-         .withColumn("z_n", F.col("z_good") + F.col("z_bad")))
-    pick = F.max(F.struct(F.col("z_n"), (-F.col("zone")).alias("neg_zone"))).over(Window.partitionBy("feature"))
-    z = z.withColumn("__pick", pick).where(
-        (F.col("z_n") == F.col("__pick.z_n")) & (F.col("zone") == -F.col("__pick.neg_zone"))
-        & (F.col("z_good") > 0) & (F.col("z_bad") > 0))
-    wc = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = z.withColumn("good_cum", F.sum("good").over(wc)).withColumn("bad_cum", F.sum("bad").over(wc))
-    j = cum.join(F.broadcast(min_rows), "feature")
-    left = F.col("good_cum") + F.col("bad_cum")
-    right = F.col("z_n") - left
-    num = F.abs(_exact(F.col("bad_cum")) * _exact(F.col("z_good"))
-                - _exact(F.col("good_cum")) * _exact(F.col("z_bad")))
-    den = _exact(F.col("z_good")) * _exact(F.col("z_bad"))
-    valid = j.where((left >= F.col("min_rows")) & (right >= F.col("min_rows")))
-    best = valid.groupBy("feature").agg(
-        F.max(F.struct(num.alias("num"), (-F.col("value")).alias("neg_v"), den.alias("den"))).alias("best"))
-    return best.select("feature", (-F.col("best.neg_v")).alias("cut"),
-                       (F.col("best.num").cast("double") / F.col("best.den").cast("double")).alias("ks"))
+    v = F.col("value")
+    good, bad = F.col("good_cum") - F.col("good_below"), F.col("bad_cum") - F.col("bad_below")
+    rest = F.col("zone_good") + F.col("zone_bad") - good - bad
+    inside = (F.col("lower").isNull() | (v > F.col("lower"))) & (F.col("upper").isNull() | (v <= F.col("upper")))
+    gap = F.abs(_exact(bad) * _exact(F.col("zone_good")) - _exact(good) * _exact(F.col("zone_bad")))
+    valid = cum.join(F.broadcast(zones), "feature").where(
+        inside & (good + bad >= F.col("min_rows")) & (rest >= F.col("min_rows")))
+    best = F.max(F.struct(gap.alias("gap"), (-v).alias("neg_value"), good.alias("good"), bad.alias("bad")))
+    return valid.groupBy("feature").agg(best.alias("best")).select(
+        "feature", (-F.col("best.neg_value")).alias("cut"), "best.gap", "best.good", "best.bad")
 
 
 def best_ks_bins(hist: DataFrame, bin_num: int = 4, special: SpecialRule = negative_is_special,
-                 min_share: float = 0.1, per_feature_task: bool | None = None) -> DataFrame:
+                 min_share: float = 0.1) -> DataFrame:
     """Cuts per feature: (feature, round, cut, ks) for up to ``bin_num - 1`` rounds.
 
-    The histogram is persisted once.  After each round the new cuts, at most
-    one row per feature, are brought to the driver and fed back as a small
-    literal table, which ends the round's lineage: the plan of a round never
-    contains the previous rounds, and each round is a single Spark job.
-    When no feature has more than ``LOCAL_ROUND_MAX_VALUES`` regular values
-    (checked once, unless the caller passes ``per_feature_task`` from its own
-    check), a round runs with one shuffle by feature; otherwise the running
-    sums are split by value range so no feature needs one big task.
+    Running totals over every feature are computed once and stored.  A round
+    then filters them to one zone per feature and takes the best cut: one job
+    that shuffles a row per feature and task.  Zones and their counts follow
+    from the cuts found so far and stay on the driver, at most ``bin_num`` for
+    each feature.
     """
     spark = hist.sparkSession
-    schema = "feature string, round int, cut double, ks double"
-    reg = regular_rows(hist, special).select("feature", "value", "good", "bad").persist()
-    min_rows = min_rows_table(hist, min_share).persist()
-    if per_feature_task is None:
-        widest = reg.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
-        per_feature_task = widest <= LOCAL_ROUND_MAX_VALUES
+    v = F.col("value")
+    regular = v.isNotNull() & ~special(v)
+    sizes = hist.groupBy("feature").agg(
+        F.sum(F.when(v.isNotNull(), F.col("good") + F.col("bad"))).alias("rows"),
+        F.sum(F.when(regular, F.col("good"))).alias("good"), F.sum(F.when(regular, F.col("bad"))).alias("bad")).collect()
+    min_rows = {r["feature"]: float(r["rows"] or 0) * min_share for r in sizes}
+    # per feature, from low to high: lower, upper, goods and bads below, goods and bads inside
+    zones = {r["feature"]: [(None, None, 0, 0, int(r["good"] or 0), int(r["bad"] or 0))] for r in sizes}
+    cum = fixed_table(running_totals(regular_rows(hist, special).select("feature", "value", "good", "bad"),
+                                     ["feature"], "value", ["good", "bad"]))
     found: list[tuple] = []
-    active: list[str] | None = None
     for rnd in range(1, bin_num):
-        if active is not None and not active:
+        largest = {f: max(parts, key=lambda z: z[4] + z[5]) for f, parts in zones.items()}
+        open_zones = [(f, *z, min_rows[f]) for f, z in largest.items() if z[4] and z[5]]
+        if not open_zones:
             break
-        cut_lists: dict[str, list[float]] = {}
-        for f, _, c, _ in found:
-            cut_lists.setdefault(f, []).append(c)
-        arrays = spark.createDataFrame([(f, sorted(cs)) for f, cs in cut_lists.items()],
-                                       "feature string, cuts array<double>")
-        rows = reg if active is None else reg.join(
-            F.broadcast(spark.createDataFrame([(f,) for f in active], "feature string")), "feature", "left_semi")
-        zoned = (rows.join(F.broadcast(arrays), "feature", "left")
-                 .withColumn("zone", _zone_of(F.coalesce(F.col("cuts"), F.array().cast("array<double>")),
-                                              F.col("value")))
-                 .drop("cuts"))
-        if per_feature_task:
-            new = [(r["feature"], rnd, r["cut"], r["ks"])
-                   for r in _best_cut_per_feature_task(zoned, min_rows).collect()]
-            found += new
-            active = [r[0] for r in new]
-            continue
-        zone_stats = zoned.groupBy("feature", "zone").agg(
-            (F.sum("good") + F.sum("bad")).alias("z_n"), F.sum("good").alias("z_good"),
-            F.sum("bad").alias("z_bad"))
-        chosen = zone_stats.groupBy("feature").agg(
-            F.max(F.struct(F.col("z_n"), (-F.col("zone")).alias("neg_zone"), "z_good", "z_bad")).alias("z"))
-        chosen = chosen.select(
-            "feature", (-F.col("z.neg_zone")).alias("zone"), F.col("z.z_n").alias("z_n"),
-            F.col("z.z_good").alias("z_good"), F.col("z.z_bad").alias("z_bad"))
-        splittable = chosen.where((F.col("z_good") > 0) & (F.col("z_bad") > 0))
-        new = [(r["feature"], rnd, r["cut"], r["ks"])
-               for r in _best_cut_in_zone(zoned, splittable, min_rows).collect()]
-        found += new
-        active = [r[0] for r in new]
-    reg.unpersist()
-    min_rows.unpersist()
-    return spark.createDataFrame(found, schema)
+        cut_rows = _best_cuts(cum, spark.createDataFrame(
+            open_zones, "feature string, lower double, upper double, good_below long, bad_below long, "
+                        "zone_good long, zone_bad long, min_rows double")).collect()
+        split = {}
+        for r in cut_rows:
+            lower, upper, good_below, bad_below, good, bad = zone = largest[r["feature"]]
+            left_good, left_bad = int(r["good"]), int(r["bad"])
+            parts = zones[r["feature"]]
+            at = parts.index(zone)
+            split[r["feature"]] = parts[:at] + [
+                (lower, r["cut"], good_below, bad_below, left_good, left_bad),
+                (r["cut"], upper, good_below + left_good, bad_below + left_bad, good - left_good, bad - left_bad),
+            ] + parts[at + 1:]
+            found.append((r["feature"], rnd, r["cut"], float(r["gap"]) / float(good * bad)))
+        zones = split
+    return spark.createDataFrame(found, "feature string, round int, cut double, ks double")
 
 
 def best_ks_split(hist: DataFrame, special: SpecialRule = negative_is_special,

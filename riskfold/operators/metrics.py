@@ -66,24 +66,15 @@ def classification_metrics(df: DataFrame, group: Sequence[str] = (), label: str
 
 
 def roc_curve(df: DataFrame, group: Sequence[str] = (), label: str = "label",
-              score: str = "score", keep_histogram: bool = True) -> DataFrame:
-    """(group, threshold, tp, fp, tpr, fpr) at every distinct score, descending.
-
-    ``keep_histogram`` caches the per-score counts so the scored rows are read
-    once; callers scoring many small samples in a loop turn it off.
-    """
+              score: str = "score") -> DataFrame:
+    """(group, threshold, tp, fp, tpr, fpr) at every distinct score, descending; the scored rows are read once."""
     if not group:
-        return roc_curve(df.withColumn("__all", F.lit(0)), ["__all"], label, score,
-                         keep_histogram).drop("__all")
+        return roc_curve(df.withColumn("__all", F.lit(0)), ["__all"], label, score).drop("__all")
     group = list(group)
-    # The score histogram feeds the range, bucket totals and running sums:
-    # keep it so the scored rows are read once.
     hist = df.groupBy(*group, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    if keep_histogram:
-        hist = hist.persist()
     cum = running_totals(hist, group, "threshold", ["pos", "neg"], descending=True)
-    totals = hist.groupBy(*group).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
+    totals = cum.groupBy(*group).agg(F.max("pos_cum").alias("__P"), F.max("neg_cum").alias("__N"))
     j = cum.join(totals, group, "inner")
     return j.select(
         *group, "threshold", F.col("pos_cum").cast("long").alias("tp"), F.col("neg_cum").cast("long").alias("fp"),
@@ -93,13 +84,13 @@ def roc_curve(df: DataFrame, group: Sequence[str] = (), label: str = "label",
 
 
 def auc_ks(df: DataFrame, group: Sequence[str] = (), label: str = "label", score: str = "score",
-           places: int | None = 4, keep_histogram: bool = True) -> DataFrame:
+           places: int | None = 4) -> DataFrame:
     """ROC AUC (ties count half) and KS = max(tpr - fpr, 0) per group; NULL without both classes.
 
     AUC is the trapezoid area, computed exactly as
     ``sum_s neg_s * (tp_s - pos_s / 2) / (P * N)`` over distinct scores.
     """
-    roc = roc_curve(df, group, label, score, keep_histogram)
+    roc = roc_curve(df, group, label, score)
     area = F.col("neg").cast("double") * (F.col("tp").cast("double") - F.col("pos").cast("double") / 2.0)
     agg = roc.groupBy(*group).agg(
         F.sum(area).alias("__area"), F.max(F.col("tpr") - F.col("fpr")).alias("__ks"),

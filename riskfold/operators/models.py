@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import nan_to_null
 from riskfold.session import fresh_dir
+from riskfold.sources.store import fixed_table
 
 MISSING_SENTINEL = -1.0e12
 FEATURES_COL = "features"
@@ -80,13 +81,12 @@ LR_GRID_PENALTY = ["l1", "l2"]
 
 def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[float] = LR_GRID_C,
                          penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 4,
-                         search_tol: float = 1e-8, search_max_iter: int = 300):
-    """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the refit best.
+                         tol: float = 1e-9, max_iter: int = 1000):
+    """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the best refit on all rows.
 
-    Fits run concurrently from a thread pool, each scoring its held-out fold
-    in a small AUC job of its own.  Candidate fits
-    only rank the grid, so they stop at ``search_tol``; the chosen candidate
-    is refit on all rows to full precision.
+    Fits run concurrently from a thread pool.  Their coefficients, one small
+    row per fit, then score all held-out rows in one pass, and one job gives
+    every AUC.  Candidates and refit stop at the same tolerance.
     Returns (results DataFrame, best model, (c, penalty)).
     """
     from riskfold.operators.metrics import auc_ks
@@ -95,35 +95,30 @@ def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[
     data = assembled.persist()
     counts = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
-    grid = [(c, p) for c in grid_c for p in penalties]
-    tasks = [(c, p, k) for c, p in grid for k in range(folds)]
+    grid = [(float(c), p) for c in grid_c for p in penalties]
 
-    def run(task):
+    def fit(task):
         c, p, k = task
-        train = data.where(F.col("fold") != k)
-        model = logistic_regression(c, p, total - counts.get(k, 0), search_max_iter, search_tol).fit(train)
-        held = probability_of_bad(model, data.where(F.col("fold") == k).select("label", FEATURES_COL))
-        return c, p, auc_ks(held, places=None, keep_histogram=False).first()["auc"]
+        model = logistic_regression(c, p, total - counts.get(k, 0), max_iter, tol).fit(data.where(F.col("fold") != k))
+        return c, p, k, [float(w) for w in model.coefficients.toArray()], float(model.intercept)
 
-    # One small AUC job per fit: the plan of each stays the size of one fit.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fold_aucs = list(pool.map(run, tasks))
-    sums: dict = {}
-    for c, p, auc in fold_aucs:
-        if auc is not None:
-            n, total_auc = sums.get((c, p), (0, 0.0))
-            sums[(c, p)] = (n + 1, total_auc + auc)
-    means = {key: t / n for key, (n, t) in sums.items()}
-    best_i, best_v = 0, None
-    for i, key in enumerate(grid):
-        v = means.get(key)
-        if v is not None and (best_v is None or v > best_v):
-            best_i, best_v = i, v
-    rows = [(float(c), p, means.get((c, p)), i == best_i) for i, (c, p) in enumerate(grid)]
+        fits = list(pool.map(fit, [(c, p, k) for c, p in grid for k in range(folds)]))
+    fitted = spark.createDataFrame(fits, "c double, penalty string, fold int, weights array<double>, intercept double")
+    margin = F.aggregate(F.zip_with("x", "weights", lambda x, w: x * w), F.col("intercept"), lambda a, b: a + b)
+    held = (data.select("label", "fold", vector_to_array(FEATURES_COL).alias("x")).join(F.broadcast(fitted), "fold")
+            .select("c", "penalty", "fold", "label", (1 / (1 + F.exp(-margin))).alias("score")))
+    aucs: dict = {}
+    for r in sorted(auc_ks(held, ["c", "penalty", "fold"], places=None).collect(), key=lambda r: r["fold"]):
+        if r["auc"] is not None:
+            aucs.setdefault((r["c"], r["penalty"]), []).append(r["auc"])
+    means = {key: sum(v) / len(v) for key, v in aucs.items()}
+    best_i = max(range(len(grid)), key=lambda i: means.get(grid[i], -1.0))  # the first of equals
+    rows = [(c, p, means.get((c, p)), i == best_i) for i, (c, p) in enumerate(grid)]
     result = spark.createDataFrame(rows, "c double, penalty string, mean_auc double, is_best boolean")
-    bc, bp = grid[best_i]
-    best = logistic_regression(bc, bp, total).fit(data)
-    return result, best, (bc, bp)
+    best = logistic_regression(*grid[best_i], total, max_iter, tol).fit(data)
+    data.unpersist()
+    return result, best, grid[best_i]
 
 
 # ------------------------------------------------------------ boosted trees
@@ -138,6 +133,16 @@ class BoostParams:
     seed: int = 0
 
 
+def in_key_order(rows: DataFrame, key: str = "entity", partitions: int = 8) -> DataFrame:
+    """``rows`` in ``partitions`` partitions, placed and sorted by ``key``.
+
+    Tree fits draw their samples by partition and position, so a seeded fit
+    only repeats when both are fixed.  Raise ``partitions`` for training
+    tables of more than some tens of millions of rows.
+    """
+    return rows.repartition(partitions, F.col(key)).sortWithinPartitions(key)
+
+
 def gbt_classifier(p: BoostParams) -> GBTClassifier:
     return GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", lossType="logistic",
                          maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
@@ -173,26 +178,6 @@ def tree_nodes(spark: SparkSession, model, path: str | None = None) -> list:
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right")).collect()
 
 
-def tree_expressions(nodes: list, feature_cols: Sequence[Column]) -> list[Column]:
-    """One column expression per tree giving its prediction for a row."""
-    by_tree: dict[int, dict[int, object]] = {}
-    for n in nodes:
-        by_tree.setdefault(n["treeID"], {})[n["id"]] = n
-    exprs = []
-    for t in sorted(by_tree):
-        tree = by_tree[t]
-
-        def build(i: int) -> Column:
-            n = tree[i]
-            if n["left"] < 0:
-                return F.lit(float(n["prediction"]))
-            x = feature_cols[n["featureIndex"]]
-            return F.when(x <= F.lit(float(n["thr"][0])), build(n["left"])).otherwise(build(n["right"]))
-
-        exprs.append(build(0))
-    return exprs
-
-
 def leaf_values(spark: SparkSession, model, nodes: list) -> DataFrame:
     """(tree, leaf, value): each leaf's weighted output, leaves numbered in node-id order.
 
@@ -254,10 +239,10 @@ def _patience_cut(curve: list[tuple[int, float]], patience: int) -> tuple[list[t
 
 def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds: int = 5,
                 max_rounds: int = 300, patience: int = 50, parallelism: int = 5,
-                first_rounds: int | None = None) -> list[tuple[int, float]]:
+                first_rounds: int | None = None, key: str = "entity") -> list[tuple[int, float]]:
     """Mean held-out AUC after every round over ``fold``; stops ``patience`` rounds after the best.
 
-    ``data`` holds label, ``fold`` and the raw features.  Each fold's model is
+    ``data`` holds ``key``, label, ``fold`` and the raw features.  Each fold's model is
     fitted with a number of trees (fits run concurrently); the held-out
     margins after every round are scored in one grouped AUC job.  Boosting
     with a fixed seed grows the same first trees whatever the round limit, so
@@ -268,13 +253,13 @@ def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds:
     from riskfold.operators.metrics import auc_ks
 
     spark = data.sparkSession
-    data = data.persist()
+    data = fixed_table(data)
 
     def curve_for(rounds: int) -> list[tuple[int, float]]:
         prm = BoostParams(rounds, p.max_depth, p.step_size, p.subsampling_rate, p.feature_subset, p.seed)
 
         def run(k: int) -> DataFrame:
-            train = assemble(data.where(F.col("fold") != k), features, keep=["label"])
+            train = assemble(in_key_order(data.where(F.col("fold") != k), key), features, keep=["label"])
             model = gbt_classifier(prm).fit(train)
             nodes = tree_nodes(spark, model)
             held = data.where(F.col("fold") == k)
@@ -289,7 +274,7 @@ def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds:
         # The per-round margins feed several passes of the AUC; keep them for
         # this curve only.
         union = union.persist()
-        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None, keep_histogram=False)
+        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None)
         curve = sorted((r["round"], r["mean_auc"]) for r in
                        per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
         union.unpersist()

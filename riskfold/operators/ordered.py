@@ -1,9 +1,9 @@
 """Order-dependent computations that stay distributed.
 
 A window ordered over a whole table (or over one huge group) runs in a single
-task.  These helpers split that work in two levels: a small table of per-block
-totals is computed and accumulated first, then each block is finished in
-parallel with its offset added.
+task.  These helpers split that work in two levels: the rows are put in range
+partitions, a small table of per-partition totals is accumulated, and each
+partition is finished in parallel with its offset added.
 """
 
 from __future__ import annotations
@@ -13,59 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.sources.store import fixed_table
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
-    """1-based position of every row in a total order, computed without one big task.
 
-    The rows are range-partitioned by the order (Spark samples the bounds), each
-    range partition is numbered locally, and the sizes of the preceding
-    partitions, a table with one row per partition, are added as offsets.
+def in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` stored in range partitions of ``order``, every row with its partition's number ``__part``.
+
+    Spark takes the bounds from a sample of the rows, so partitions are even
+    however the values are spread.  The table is stored because bounds that are
+    drawn twice may differ.
     """
-    sorted_df = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    local = sorted_df.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
-    out = local.join(F.broadcast(offsets), "__part").withColumn(
-        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long"))
-    return out.drop("__part", "__local", "__offset")
+    return fixed_table(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq", group: Sequence[str] = ()) -> DataFrame:
+    """1-based position of every row in a total order, within ``group`` if given; no group is sorted in one task."""
+    ranged = in_ranges(df, [F.col(g) for g in group] + list(order))
+    block = ["__part", *group]
+    sizes = ranged.groupBy(*block).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*block, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy(*block).orderBy(*order)))
+    return (local.join(offsets, block).withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
+            .select(*[c for c in df.columns if c != name], name))
 
 
 def running_totals(df: DataFrame, group: Sequence[str], order_col: str, sums: Sequence[str],
-                   descending: bool = False, buckets: int = 4096,
-                   suffix: str = "_cum") -> DataFrame:
+                   descending: bool = False, suffix: str = "_cum") -> DataFrame:
     """Cumulative sums of ``sums`` per group in ``order_col`` order, up to and including each row.
 
     ``df`` should hold one row per (group, order value), for example a value
-    histogram.  Rows are put in value-range buckets per group; bucket totals
-    (at most ``buckets`` rows per group) are accumulated with a window, and the
-    rows of each bucket are then accumulated in parallel with that offset.
-    NULL values in ``order_col`` are not allowed.
+    histogram.  NULL values in ``group`` are not allowed.
     """
-    group = list(group)
     if not group:
-        df = df.withColumn("__all", F.lit(0))
-        out = running_totals(df, ["__all"], order_col, sums, descending, buckets, suffix)
-        return out.drop("__all")
-    oc = F.col(order_col)
-    rng = df.groupBy(*group).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo"))
-    pos = F.when(width > 0, (oc - F.col("__lo")) / width).otherwise(F.lit(0.0))
-    if descending:
-        pos = F.lit(1.0) - pos
-    bucketed = df.join(rng, group, "inner").withColumn(
-        "__b", F.least(F.floor(pos * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
-    ).drop("__lo", "__hi")
-    totals = bucketed.groupBy(*group, "__b").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
-    wb = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "__b", *[
-        F.coalesce(F.sum(f"__t_{s}").over(wb), F.lit(0)).alias(f"__o_{s}") for s in sums])
-    ordering = oc.desc() if descending else oc.asc()
-    wr = Window.partitionBy(*group, "__b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(offsets, [*group, "__b"], "inner")
-    out = joined.select(*df.columns, *[
-        (F.col(f"__o_{s}") + F.sum(s).over(wr)).alias(f"{s}{suffix}") for s in sums])
-    return out
+        return running_totals(df.withColumn("__all", F.lit(0)), ["__all"], order_col, sums, descending, suffix).drop("__all")
+    ordering = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ranged = in_ranges(df, [F.col(g) for g in group] + [ordering])
+    block = ["__part", *group]
+    totals = ranged.groupBy(*block).agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*block, *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0)).alias(f"__o_{s}") for s in sums])
+    within = Window.partitionBy(*block).orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(offsets, block).select(*df.columns, *[
+        (F.col(f"__o_{s}") + F.sum(s).over(within)).alias(f"{s}{suffix}") for s in sums])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.hashing import seeded_hash
+from riskfold.operators.ordered import global_row_number
 
 
 def smallest_by_hash(df: DataFrame, key: str, seed, k, group: Sequence[str] = (),
@@ -91,15 +92,9 @@ def train_test_split(df: DataFrame, seed="split:0", test_share: float = 0.2, key
 
 def cap_per_class(df: DataFrame, n: int = 2700, offset: int = 0, key: str = "entity",
                   label: str = "label", classes: Sequence[int] = (0, 1)) -> DataFrame:
-    """Rows k+1 .. k+n of each class in key order.
-
-    ``row_number() <= k + n`` lets Spark keep only the first k + n rows of
-    each class per map task before the shuffle.
-    """
-    labelled = df.where(F.col(label).isin(*classes))
-    w = Window.partitionBy(label).orderBy(F.col(key).asc())
-    ranked = labelled.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= offset + n)
-    return ranked.where(F.col("__r") > offset).drop("__r")
+    """Rows k+1 .. k+n of each class in key order; no class is sorted in one task."""
+    ranked = global_row_number(df.where(F.col(label).isin(*classes)), [F.col(key).asc()], "__r", [label])
+    return ranked.where((F.col("__r") > offset) & (F.col("__r") <= offset + n)).drop("__r")
 
 
 def assign_folds(df: DataFrame, k: int = 5, seed="fold:0", key: str = "entity",

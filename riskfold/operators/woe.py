@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import binning
 from riskfold.operators.profile import value_label_crosstab
+from riskfold.sources.store import fixed_table
 
 ZERO_COUNT = 0.001
 BIN_TABLE_COLUMNS = ["feature", "position", "discrete", "bin", "kind", "value", "lower", "upper",
@@ -68,19 +69,10 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
     typing, binning and counting.
     """
     spark = df.sparkSession
-    hist = value_label_crosstab(df, features, label).persist()
-    # Per-feature sizes: one row per feature, so bounded by the feature count.
-    sizes = {r["feature"]: (r["__nd"], r["__n"]) for r in hist.groupBy("feature").agg(
-        F.count("value").alias("__nd"), F.count(F.lit(1)).alias("__n")).collect()}
-    small = max((n for _, n in sizes.values()), default=0) <= binning.LOCAL_ROUND_MAX_VALUES
-    if small:
-        # Every feature's histogram fits one task: cluster it by feature once, so
-        # the per-feature aggregates, windows and joins below need no shuffle.
-        clustered = hist.repartition("feature").persist()
-        clustered.count()
-        hist.unpersist()
-        hist = clustered
-    discrete = [f for f in features if f in declared_discrete or sizes.get(f, (0, 0))[0] <= max_distinct]
+    hist = fixed_table(value_label_crosstab(df, features, label))
+    # one row per feature, so bounded by the feature count
+    distinct = {r["feature"]: r["n"] for r in hist.groupBy("feature").agg(F.count("value").alias("n")).collect()}
+    discrete = [f for f in features if f in declared_discrete or distinct.get(f, 0) <= max_distinct]
     typed = spark.createDataFrame(
         [(f, i, f in discrete) for i, f in enumerate(features, 1)],
         "feature string, position int, discrete boolean")
@@ -88,7 +80,7 @@ def fit_bin_table(df: DataFrame, features: Sequence[str], label: str = "label",
     disc_hist = hist.where(F.col("feature").isin(*discrete))
     cont_hist = hist.where(~F.col("feature").isin(*discrete))
     disc = add_woe(binning.category_bins(disc_hist))
-    cuts = binning.best_ks_bins(cont_hist, bin_num, special, per_feature_task=small)
+    cuts = binning.best_ks_bins(cont_hist, bin_num, special)
     continuous = spark.createDataFrame([(f,) for f in features if f not in discrete], "feature string")
     cont = add_woe(binning.bin_counts(cont_hist, cuts, special, features=continuous))
     table = add_iv(disc.unionByName(cont)).join(typed, "feature", "inner")
@@ -182,13 +174,9 @@ def monotonic_woe(woe_bins: DataFrame) -> DataFrame:
 
     Columns: feature, n_intervals, monotonic.
     """
-    w = Window.partitionBy("feature")
-    iv = woe_bins.where(F.col("kind") == "interval").withColumn(
-        "__gs", F.try_divide(F.when(F.col("good") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("good").cast("double")),
-                             F.sum("good").over(w).cast("double")))
     # good share is taken over all bins of the feature, as the WOE is.
     tot = woe_bins.groupBy("feature").agg(F.sum("good").cast("double").alias("__G"))
-    iv = iv.drop("__gs").join(tot, "feature").withColumn(
+    iv = woe_bins.where(F.col("kind") == "interval").join(tot, "feature").withColumn(
         "__gs", F.try_divide(F.when(F.col("good") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("good").cast("double")),
                              F.col("__G")))
     o = Window.partitionBy("feature").orderBy("bin")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from riskfold.operators import binning, woe
 from riskfold.operators.profile import value_label_crosstab
 from riskfold.plans.common import OD_FEATURES, delinquency
+from riskfold.sources.store import fixed_table
 
 
 def _hist(spark: SparkSession, root: str) -> DataFrame:
-    return value_label_crosstab(delinquency(spark, root), OD_FEATURES, "label")
+    return fixed_table(value_label_crosstab(delinquency(spark, root), OD_FEATURES, "label"))
 
 
 def delinquency_crosstab(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +43,12 @@ def delinquency_best_bins(spark: SparkSession, root: str) -> DataFrame:
 
 def delinquency_next_zone(spark: SparkSession, root: str) -> DataFrame:
     """After each counter's first cut, the zone to split next."""
-    h = _hist(spark, root).persist()
+    h = _hist(spark, root)
     return binning.next_split_zone(h, binning.best_ks_split(h))
 
 
 def _bins(spark: SparkSession, root: str) -> DataFrame:
-    h = _hist(spark, root).persist()
+    h = _hist(spark, root)
     cuts = binning.best_ks_bins(h, bin_num=4)
     return binning.bin_counts(h, cuts)
 
@@ -69,7 +70,7 @@ def delinquency_information_value(spark: SparkSession, root: str) -> DataFrame:
 
 def delinquency_monotonic_woe(spark: SparkSession, root: str) -> DataFrame:
     """Whether each counter's interval WOE is monotonic, with its IV."""
-    wb = woe.add_woe(_bins(spark, root)).persist()
+    wb = fixed_table(woe.add_woe(_bins(spark, root)))
     mono = woe.monotonic_woe(wb)
     iv = woe.information_value(wb)
     return mono.join(iv.select("feature", "iv"), "feature").select(

@@ -49,8 +49,10 @@ def panel_export_schema():
                              [("label", fields[names.index("label")].dataType)])
 
 
-def read_positional_panel(spark: SparkSession, path: str, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantined lines) of a headerless tab-separated panel export at ``path``."""
+def read_positional_panel(spark: SparkSession, path: str, quarantine: str, sep: str = "\t") -> DataFrame:
+    """The rows of a headerless tab-separated panel export; malformed lines go to the new folder ``quarantine``."""
     from riskfold.sources.text import read_delimited
 
-    return read_delimited(spark, path, panel_export_schema(), sep)
+    rows, malformed = read_delimited(spark, path, panel_export_schema(), sep)
+    write_atomic(malformed, quarantine)
+    return rows

@@ -12,6 +12,7 @@ from riskfold.plans.delinquency_jobs import _date_cols
 from riskfold.plans.selection_jobs import (delinquency_selection, read_feature_list, split_rows,
                                            write_feature_list)
 from riskfold.session import fresh_dir
+from riskfold.sources.store import fixed_table
 
 DAY_FEATURES = ["snap_days", "first_od_days", "last_od_days"]
 GBT_FEATURES = OD_FEATURES + DAY_FEATURES
@@ -47,7 +48,7 @@ def logistic_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Mean 5-fold AUC for 7 values of C and L1/L2, the best refit and saved."""
     _, names, wide = _selected_woe(spark, root)
     train = wide.where(F.col("split") == "train")
-    folded = sampling.assign_folds(train, 5, FOLD_SEED, "entity", label="label").persist()
+    folded = fixed_table(sampling.assign_folds(train, 5, FOLD_SEED, "entity", label="label"))
     folded.select("entity", "label", "fold").write.parquet(fresh_dir(spark, "fold_assignment"))
     assembled = models.assemble(folded, names, keep=["label", "fold"], missing=None)
     result, best, _ = models.logistic_grid_search(assembled)
@@ -57,7 +58,7 @@ def logistic_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_boosted(spark: SparkSession, rows: DataFrame, features: list[str], params=None):
     params = params or models.BoostParams()
-    train = models.assemble(rows.where(F.col("split") == "train"), features, keep=["label"])
+    train = models.assemble(models.in_key_order(rows.where(F.col("split") == "train")), features, keep=["label"])
     return models.gbt_classifier(params).fit(train)
 
 
@@ -68,7 +69,7 @@ def score_boosted(model, rows: DataFrame, features: list[str]) -> DataFrame:
 
 def boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree probability of bad for every labelled row, train and test."""
-    rows = gbt_rows(spark, root).persist()
+    rows = fixed_table(gbt_rows(spark, root))
     model = fit_boosted(spark, rows, GBT_FEATURES)
     models.save_model(model, fresh_dir(spark, "boosted_model"))
     return score_boosted(model, rows, GBT_FEATURES).select("entity", "split", "label", "score")
@@ -76,7 +77,7 @@ def boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the boosted model before saving and after loading it back."""
-    rows = gbt_rows(spark, root).persist()
+    rows = fixed_table(gbt_rows(spark, root))
     model = fit_boosted(spark, rows, GBT_FEATURES)
     path = models.save_model(model, fresh_dir(spark, "roundtrip_model"))
     loaded = models.load_gbt_classifier(path)
@@ -87,7 +88,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Split count per feature of the boosted model, top 35 by count then name."""
-    rows = gbt_rows(spark, root).persist()
+    rows = fixed_table(gbt_rows(spark, root))
     model = fit_boosted(spark, rows, GBT_FEATURES)
     path = models.save_model(model, fresh_dir(spark, "boosted_model"))
     counts = models.split_counts(spark, models.tree_nodes(spark, model, path), GBT_FEATURES)
@@ -106,7 +107,7 @@ def boosted_on_selected(spark: SparkSession, root: str) -> DataFrame:
     sel = delinquency_selection(spark, root)
     path = write_feature_list(sel.selected, fresh_dir(spark, "feature_list"))
     chosen = read_feature_list(spark, path)
-    rows = gbt_rows(spark, root).persist()
+    rows = fixed_table(gbt_rows(spark, root))
     out = None
     for name, feats in (("all", GBT_FEATURES), ("selected", chosen)):
         model = fit_boosted(spark, rows, feats)
@@ -123,11 +124,11 @@ def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     valid_flag = sampling.train_test_split(train.select("entity"), seed=VALID_SEED, test_share=0.2,
                                            split_col="__v")
-    rows = rows.join(valid_flag, "entity", "left").withColumn(
-        "split", F.when(F.col("__v") == "test", "validation").otherwise(F.col("split"))).drop("__v").persist()
+    rows = fixed_table(rows.join(valid_flag, "entity", "left").withColumn(
+        "split", F.when(F.col("__v") == "test", "validation").otherwise(F.col("split"))).drop("__v"))
     params = models.BoostParams(max_iter=20, max_depth=5, step_size=0.05, subsampling_rate=0.8,
                                 feature_subset="0.9", seed=0)
-    fit_rows = models.assemble(rows.where(F.col("split") == "train"), GBT_FEATURES, keep=["label"])
+    fit_rows = models.assemble(models.in_key_order(rows.where(F.col("split") == "train")), GBT_FEATURES, keep=["label"])
     full = models.gbt_regressor(params).fit(fit_rows)
     valid = models.assemble(rows.where(F.col("split") == "validation"), GBT_FEATURES, keep=["label"])
     curve = full.evaluateEachIteration(valid, "squared")
@@ -149,7 +150,7 @@ def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 def _cv_rows(spark: SparkSession, root: str) -> DataFrame:
     train = gbt_rows(spark, root).where(F.col("split") == "train")
-    return sampling.assign_folds(train, 5, FOLD_SEED, "entity").persist()
+    return fixed_table(sampling.assign_folds(train, 5, FOLD_SEED, "entity"))
 
 
 def boosting_cv(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +163,11 @@ def boosting_cv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sweep(spark: SparkSession, data: DataFrame, features: list[str], depths, max_rounds: int = 300,
-          patience: int = 50):
+          patience: int = 50, key: str = "entity"):
     """Boosting CV per max_depth; the first best depth and its best round."""
     results = []
     for d in depths:
-        curve = models.boosting_cv(data, features, models.BoostParams(max_depth=d), 5, max_rounds, patience)
+        curve = models.boosting_cv(data, features, models.BoostParams(max_depth=d), 5, max_rounds, patience, key=key)
         r, v = models.best_of_curve(curve)
         results.append((int(d), int(r), v))
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else -1, -i))
@@ -180,6 +181,6 @@ def boosting_param_sweep(spark: SparkSession, root: str) -> DataFrame:
     data = _cv_rows(spark, root)
     table, (d, r, _) = sweep(spark, data, GBT_FEATURES, (3, 4, 6))
     refit = models.gbt_classifier(models.BoostParams(max_iter=r, max_depth=d)).fit(
-        models.assemble(data, GBT_FEATURES, keep=["label"]))
+        models.assemble(models.in_key_order(data), GBT_FEATURES, keep=["label"]))
     models.save_model(refit, fresh_dir(spark, "sweep_refit"))
     return table

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.operators import metrics, woe
 from riskfold.plans.flows import widen
 from riskfold.plans.panel_jobs import snapshot_feature_build
-from riskfold.plans.selection_jobs import fixed_table
+from riskfold.sources.store import fixed_table
 
 BASE_MONTH = 201812
 LATER_MONTH = 201905

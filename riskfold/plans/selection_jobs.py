@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import sampling, selection, woe
 from riskfold.plans.common import OD_FEATURES, delinquency
-from riskfold.session import fresh_dir, work_dir
-from riskfold.sources.store import read_stored, write_atomic
+from riskfold.session import fresh_dir
+from riskfold.sources.store import fixed_table, read_stored, write_atomic
 
 SPLIT_SEED = "split:0"
 
@@ -40,11 +40,6 @@ def split_rows(df: DataFrame, seed=SPLIT_SEED, key: str = "entity") -> DataFrame
     return df.join(sides, key, "inner")
 
 
-def fixed_table(df: DataFrame) -> DataFrame:
-    """``df`` stored in the shared work folder and read back, which ends its lineage."""
-    return read_stored(df.sparkSession, write_atomic(df, fresh_dir(df.sparkSession, "fixed")))
-
-
 def fit_on_training(rows: DataFrame, features: list[str], label: str = "label", bin_num: int = 4) -> DataFrame:
     train = rows.where((F.col("split") == "train") & F.col(label).isNotNull())
     return woe.fit_bin_table(train, features, label, bin_num)
@@ -54,7 +49,7 @@ def select_features(rows: DataFrame, features: list[str], key: str = "entity", l
                     bin_num: int = 4, threshold: float = 0.2) -> Selection:
     """Fit bins on training rows, filter by IV, prune correlated features."""
     spark = rows.sparkSession
-    rows = rows.persist()
+    rows = fixed_table(rows)
     train = rows.where((F.col("split") == "train") & F.col(label).isNotNull())
     # The bin table feeds filtering, encoding and reports: store it once.
     bt = fixed_table(woe.fit_bin_table(train, features, label, bin_num))
@@ -170,7 +165,3 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     return enc.select("entity", score.alias("score")).withColumn(
         "prediction", F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int"))
-
-
-def store_root(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/scorecard"

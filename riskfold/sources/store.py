@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.session import list_files, path_exists, rename_path
+from riskfold.session import fresh_dir, list_files, path_exists, rename_path
 
 SUCCESS = "_SUCCESS"
 
@@ -59,6 +59,16 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     return r.load(path)
 
 
+def fixed_table(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    It is computed once however many steps read it, and a lost executor does
+    not lose it.  Unlike a cached table it is never handed to a later job that
+    reads the same, since changed, input files.
+    """
+    return read_stored(df.sparkSession, write_atomic(df, fresh_dir(df.sparkSession, "fixed")))
+
+
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> list:
     """Names, sizes and modification times of every file of the inputs."""
     return [[p, list_files(spark, p)] for p in paths]
@@ -80,5 +90,10 @@ def stored_or_compute(spark: SparkSession, store_root: str, name: str, inputs: S
     path = f"{store_root.rstrip('/')}/{name}/{key}"
     if is_complete(spark, path):
         return read_stored(spark, path), True
-    write_atomic(compute(), path)
+    try:
+        write_atomic(compute(), path)
+    except (FileExistsError, OSError):
+        if not is_complete(spark, path):
+            raise
+        return read_stored(spark, path), True  # another run finished the same stage first
     return read_stored(spark, path), False

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from riskfold.sources.store import fixed_table
+
 MALFORMED = "_malformed"
 
 
@@ -37,7 +39,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     raw = (spark.read.schema(with_bad).option("sep", sep).option("header", str(header).lower())
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED)
            .option("nullValue", "").option("emptyValue", "").csv(path))
-    raw = raw.persist()
+    raw = fixed_table(raw)  # one parse serves both tables
     good = raw.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
     bad = raw.where(F.col(MALFORMED).isNotNull()).select(
         F.col(MALFORMED).alias("line"), F.lit("wrong field count or type").alias("reason"))

@@ -1,24 +1,24 @@
-"""Best-KS binning: the per-feature-task round and the value-range round agree."""
+"""Best-KS binning and the expressions that place values in bins."""
 
 from __future__ import annotations
 
 
-from riskfold.operators import binning, profile
-from riskfold.plans.common import OD_FEATURES, labelled_delinquency
+from riskfold.operators import binning
 
 
-def _cuts(spark, root):
-    ds = labelled_delinquency(spark, root)
-    hist = profile.value_label_crosstab(ds, OD_FEATURES, "label")
-    return sorted(tuple(r) for r in binning.best_ks_bins(hist, 4).collect())
-
-
-def test_both_round_strategies_give_the_same_cuts(spark, small, monkeypatch):
-    local = _cuts(spark, small)
-    monkeypatch.setattr(binning, "LOCAL_ROUND_MAX_VALUES", 0)
-    ranged = _cuts(spark, small)
-    assert local == ranged
-    assert len(local) > 0
+def test_three_rounds_worked_by_hand(spark):
+    counts = {"three_cuts": [(1, 20, 0), (2, 20, 5), (3, 10, 10), (4, 5, 15), (5, 0, 15)],
+              "tie_then_too_small": [(1, 10, 0), (2, 5, 5), (3, 5, 15)],
+              "one_class_left": [(1, 10, 0), (2, 30, 0), (3, 0, 10)],
+              "only_goods": [(1, 10, 0), (2, 10, 0)]}
+    hist = spark.createDataFrame([(f, float(v), g, b) for f, rows in counts.items() for v, g, b in rows],
+                                 "feature string, value double, good bigint, bad bigint")
+    got: dict = {}
+    for r in sorted(binning.best_ks_bins(hist, 4).collect(), key=lambda r: r["round"]):
+        got.setdefault(r["feature"], []).append((r["cut"], r["ks"]))
+    assert got == {"three_cuts": [(2.0, 1525 / 2475), (3.0, 250 / 600), (1.0, 0.5)],
+                   "tie_then_too_small": [(1.0, 0.5), (2.0, 0.25)],
+                   "one_class_left": [(2.0, 1.0)]}
 
 
 def test_cut_maximises_ks_over_valid_values(spark):

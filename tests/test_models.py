@@ -76,3 +76,18 @@ def test_logistic_fit_meets_optimality_condition(spark, rows):
     scale = max(1.0, max(abs(x) for x in w))
     assert max(abs(x) for x in grad) / scale < 1e-4 * len(rows.collect())
     assert abs(g0) < 1e-4 * len(rows.collect())
+
+
+def test_seeded_trees_do_not_depend_on_shuffle_settings(spark):
+    rows = spark.createDataFrame([(f"{i:05d}", float(i * 37 % 101), float(i * 53 % 89), int(i * 37 % 101 + i % 7 > 55)) for i in range(400)],
+                                 "entity string, x1 double, x2 double, label int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        train = models.assemble(models.in_key_order(rows.repartition("x1")), ["x1", "x2"], keep=["label"])
+        model = models.gbt_classifier(models.BoostParams(max_iter=3)).fit(train)
+        scored = models.probability_of_bad(model, models.assemble(rows, ["x1", "x2"], keep=["entity"]))
+        found.append({r["entity"]: round(r["score"], 9) for r in scored.collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]

@@ -86,3 +86,14 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark):
     upsert_partitions(late, f"{base}/t", ["entity", "month"], "loaded_at", "month", f"{base}/s3")
     got = sorted((r["entity"], r["month"], r["v"]) for r in spark.read.parquet(f"{base}/t").collect())
     assert got == [("a", 201812, 10.0), ("b", 201812, 2.0), ("c", 201901, 3.0)]
+
+
+def test_malformed_panel_lines_are_quarantined(spark, tmp_path):
+    from riskfold.plans import ingest_jobs
+
+    width = len(ingest_jobs.panel_export_schema().fields)
+    # made-up lines: one whole row and one that is cut short
+    (tmp_path / "export.tsv").write_text("\t".join(["00000000012", "201801"] + [""] * (width - 2)) + "\n00000000013\t201801\t1.5\n")
+    rows = ingest_jobs.read_positional_panel(spark, str(tmp_path / "export.tsv"), str(tmp_path / "quarantine")).collect()
+    assert [(r["entity"], r["month"]) for r in rows] == [("00000000012", 201801)]
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["00000000013\t201801\t1.5"]
