@@ -95,7 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
             yield pa.record_batch({"at": batch.column("at"), "label": batch.column("label"),
                                    "features": pa.array([r.tobytes() for r in rows], pa.binary())})
 
-    rows = texts.join(F.broadcast(chosen), "id").mapInArrow(found, "at long, label int, features binary").toLocalIterator()
+    # the few rows found in many partitions arrive in eight portions, not in a job for each partition
+    rows = texts.join(F.broadcast(chosen), "id").mapInArrow(found, "at long, label int, features binary").repartition(8).toLocalIterator()
     held = sorted((r["at"], r["label"], r["features"]) for r in rows)
     return fit_ftrl([(np.frombuffer(f, np.int32), label) for _, label, f in held])
 
