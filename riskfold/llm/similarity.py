@@ -91,7 +91,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     grouped = stored(first_links(sets, percent), "links")
     counts = spark.sparkContext.broadcast(count_hashes(sets, "tokens", _tokens, 1 << 22, full=True))
     # what the first pass left of a large group soon finds it; then every remaining pair of groups is settled
-    found = stored(grouped.union(group_links(sets, connected_components(grouped), counts, percent, largest_only=True)), "links")
+    found = stored(grouped.union(group_links(sets, pivot_groups(grouped), counts, percent, largest_only=True)), "links")
     found = found.union(group_links(sets, connected_components(found), counts, percent))
     counts.destroy()
     components = connected_components(found.union(copies))
@@ -137,6 +137,13 @@ def first_links(sets: DataFrame, percent: int, keys: int = 1) -> DataFrame:
     return spread.repartition("key").sortWithinPartitions("key", "a").mapInArrow(starred, schema).where("b is not null").select("a", "b")
 
 
+def pivot_groups(links: DataFrame) -> DataFrame:
+    """(id, component) of every linked set: the pivot of its pivot, so members of a group hang together."""
+    above = links.join(links.toDF("b", "top"), "b", "left").select(F.col("a").alias("id"), F.coalesce("top", "b").alias("component"))
+    tops = links.select("b").distinct().join(links.select(F.col("a").alias("b")), "b", "left_anti")
+    return above.union(tops.select("b", "b"))
+
+
 def group_links(sets: DataFrame, components: DataFrame, counts: Broadcast, percent: int, largest_only: bool = False) -> DataFrame:
     """At least one link (a, b) between any two groups that have one; the smaller group asks.
 
