@@ -36,6 +36,29 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
     return np.minimum(customers, tables + random.poisson(new_table * late))
 
 
+def seat_contexts(pairs: np.ndarray, context: np.ndarray, rest: np.ndarray, word: np.ndarray, occurs: np.ndarray,
+                  discount: float, strength: float, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Gibbs sweeps over restaurants that seat words by the word before them and share one parent.
+
+    ``pairs`` customers of dish ``word`` sit in restaurant ``context``, where
+    ``rest`` more went straight to the parent; ``occurs`` counts each word
+    everywhere.  Every table is one customer of the parent.  Returns the mean
+    number of tables of each pair, and how many customers of each word the
+    last seating keeps from the parent.
+    """
+    random = np.random.Generator(np.random.PCG64(11))
+    tables, mean, kept = np.ones(len(pairs)), np.zeros(len(pairs)), np.zeros(len(occurs))
+    for sweep in range(sweeps):
+        above = occurs - np.bincount(word, pairs - tables, len(occurs))
+        chance = (above / max(1.0, above.sum()))[word]
+        seated = np.bincount(context, tables, len(rest))
+        tables = seat(pairs, (strength + discount * seated + rest)[context] * chance, discount, random)
+        if sweep >= sweeps // 2:
+            mean += tables / (sweeps - sweeps // 2)
+        kept = np.bincount(word, pairs - tables, len(occurs))
+    return mean, kept
+
+
 class Spelling:
     """Averaged predictive probabilities of letters after Gibbs sweeps over the seating."""
 

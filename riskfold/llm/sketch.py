@@ -81,13 +81,13 @@ def count_hashes(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.n
                 "block": pa.array([codec.compress(b.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True) for b in blocks], pa.binary())})
 
     def merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(_SLICE, np.uint32)
+        count = np.zeros(_SLICE, np.uint64)
         for batch in batches:
             for size, block in zip(batch["size"].to_pylist(), batch["block"].to_pylist()):
                 planes = np.frombuffer(pa.Codec("zstd").decompress(block, 4 * size, asbytes=True), np.uint8).reshape(4, size)
                 steps, times = np.ascontiguousarray(planes.T).view(np.uint32).ravel().reshape(2, -1)
                 count[np.cumsum(steps)] += times
-        out = count if full else np.packbits(count > 1, bitorder="little")
+        out = np.minimum(count, 2**32 - 1).astype(np.uint32) if full else np.packbits(count > 1, bitorder="little")
         yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([out.tobytes()], pa.binary())})
 
     blocks = docs.select(column).mapInArrow(partial, "slice int, size int, block binary")
