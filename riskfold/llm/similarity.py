@@ -167,6 +167,9 @@ def group_links(sets: DataFrame, components: DataFrame, counts: Broadcast, perce
     member = stored(member, "groups")
     tokens = sets.mapInArrow(rarest, "id long, token long").join(member, "id")
     matrix = tokens.select("token", F.struct("members", "component").alias("other"), F.col("block").alias("other_block")).distinct()
+    if largest_only:  # one row a token, so a common token doesn't multiply those who ask
+        top = F.max(F.struct("other", F.xxhash64("token", "other_block"), "other_block"))
+        matrix = matrix.groupBy("token").agg(top.alias("top")).select("token", "top.other", "top.other_block")
     asked = (tokens.select("token", "id", F.struct("members", "component").alias("own")).join(matrix, "token").where("own < other")
              .select("id", "other", "other_block").distinct())
     if largest_only:
