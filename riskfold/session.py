@@ -56,12 +56,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every file below ``path``."""
@@ -74,26 +68,3 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         st = it.next()
         out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or metadata file (overwriting)."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        return bytes(data).decode("utf-8")
-    finally:
-        stream.close()
