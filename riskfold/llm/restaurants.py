@@ -28,35 +28,31 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
     the Poisson law their number then closely follows.
     """
     tables = np.minimum(customers, 1).astype(float)
+    at = np.arange(len(tables))
     for n in range(1, min(alone, int(customers.max(initial=0)))):
-        sits = customers > n
-        opens = random.random(len(tables)) * (new_table + n - discount * tables) < new_table
-        tables += sits & opens
+        at = at[customers[at] > n]
+        tables[at] += random.random(len(at)) * (new_table[at] + n - discount * tables[at]) < new_table[at]
     late = np.log((np.maximum(customers, alone) + new_table) / (alone + new_table))
     return np.minimum(customers, tables + random.poisson(new_table * late))
 
 
-def seat_contexts(pairs: np.ndarray, context: np.ndarray, rest: np.ndarray, word: np.ndarray, occurs: np.ndarray,
-                  discount: float, strength: float, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+def seat_contexts(pairs: np.ndarray, context: np.ndarray, pieces: np.ndarray, rest: np.ndarray, chance: np.ndarray,
+                  discount: float, strength: float, random: np.random.Generator, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Gibbs sweeps over restaurants that seat words by the word before them and share one parent.
 
-    ``pairs`` customers of dish ``word`` sit in restaurant ``context``, where
-    ``rest`` more went straight to the parent; ``occurs`` counts each word
-    everywhere.  Every table is one customer of the parent.  Returns the mean
-    number of tables of each pair, and how many customers of each word the
-    last seating keeps from the parent.
+    ``pairs`` customers of one dish sit in restaurant ``context``, from where
+    ``rest`` more went straight to the parent; there the dish has the
+    probability ``chance``.  A restaurant given in part is one of ``pieces``
+    of about equal size.  Returns the mean number of tables of each dish, and
+    the last.
     """
-    random = np.random.Generator(np.random.PCG64(11))
-    tables, mean, kept = np.ones(len(pairs)), np.zeros(len(pairs)), np.zeros(len(occurs))
+    tables, mean = np.ones(len(pairs)), np.zeros(len(pairs))
     for sweep in range(sweeps):
-        above = occurs - np.bincount(word, pairs - tables, len(occurs))
-        chance = (above / max(1.0, above.sum()))[word]
-        seated = np.bincount(context, tables, len(rest))
-        tables = seat(pairs, (strength + discount * seated + rest)[context] * chance, discount, random)
+        seated = np.bincount(context, tables, len(pieces)) * pieces
+        tables = seat(pairs, (strength + discount * seated[context] + rest) * chance, discount, random)
         if sweep >= sweeps // 2:
             mean += tables / (sweeps - sweeps // 2)
-        kept = np.bincount(word, pairs - tables, len(occurs))
-    return mean, kept
+    return mean, tables
 
 
 class Spelling:
