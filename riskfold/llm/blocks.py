@@ -11,6 +11,8 @@ import numpy as np
 
 #: Elements whose content is never page text.
 HIDDEN = frozenset("head noscript script style svg template textarea title".split())
+#: Elements that can stand in a head; any other one, or text, ends a head left open.
+IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 #: Elements that stay inside a line of text; every other tag ends the block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -49,14 +51,20 @@ def text_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def leave_head(body_begins: bool) -> None:
+        if body_begins and stack and stack[-1][0] == "head":
+            stack.pop()
+
     for found in _MARKUP.finditer(page):
         if found.start() > at:
+            leave_head(not page[at:found.start()].isspace())
             parts.append(page[at:found.start()])
             linked += (found.start() - at) * (links > 0)
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
+        leave_head(not found["end"] and tag not in IN_HEAD)
         if tag in INLINE:
             links = max(0, links + (-1 if found["end"] else 1)) if tag == "a" else links
             if tag == "br":
@@ -73,6 +81,7 @@ def text_blocks(page: str) -> list[Block]:
                 stack.pop()
             names = " ".join("".join(n) for n in _NAMES.findall(found["rest"])) if found["rest"] else ""
             stack.append((tag, f"{tag} {names.lower()}" if names else tag))
+    leave_head(bool(page[at:].strip()))
     parts.append(page[at:])
     flush()
     return [b for b in blocks if not HIDDEN.intersection(p.split(" ")[0] for p in b.path)]

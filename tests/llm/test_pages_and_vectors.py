@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskfold.llm.blocks import text_blocks
 from riskfold.llm.extraction import extract_text, train_labeller
 from riskfold.llm.mtree import exact_top_k
 from riskfold.llm.passages import remove_repeated_passages
@@ -31,6 +32,12 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "A & B\n\nFirst line goes on.\n\nSecond line of the story.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page", ["<html><head><title>t</title><meta charset=utf-8><body><p>Story</p></body></html>", "<head><link href=x><p>Story</p>",
+                                  "<head><title>t</title><b>Story</b>", "<head>\n<title>t</title>\nStory", "<head><title>t</title></head><body>Story"])
+def test_text_behind_an_open_head(page):
+    assert [b.text for b in text_blocks(page)] == ["Story"]
+
+
 def test_toxicity_learns_a_word(spark):
     pick = np.random.Generator(np.random.PCG64(2))
     rows = [(n, " ".join([*(f"w{k}" for k in pick.integers(0, 50, 20)), *["vile"] * (n % 3 == 0)]), int(n % 3 == 0)) for n in range(300)]
