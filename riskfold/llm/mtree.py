@@ -80,11 +80,11 @@ class MTree:
                     heapq.heappush(queue, (max(0.0, distance - child.radius), pushed, distance, child))
             if len(node.rows):
                 rows = node.rows[~np.broadcast_to(hopeless(np.abs(away - node.apart)), len(node.rows))]
+                rows = rows[self.ids[rows] != query_id]
                 scores = self.vectors[rows] @ query
-                top = np.lexsort((self.ids[rows], -scores))[:k + 1]
+                top = np.lexsort((self.ids[rows], -scores))[:k]
                 for score, other in zip(scores[top].tolist(), self.ids[rows[top]].tolist()):
-                    if other != query_id:
-                        (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -other))
+                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -other))
         return [(score, -other) for score, other in best]
 
 

@@ -61,6 +61,13 @@ def test_top_k_equals_brute_force(spark):
     assert found == expected
 
 
+def test_top_k_when_the_query_id_has_several_vectors(spark):
+    rows = [(0, [100 + n, 0]) for n in range(9)] + [(n, [n, 0]) for n in range(1, 5)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = exact_top_k(table, spark.createDataFrame([(0, [1, 0])], "vec_id long, vector array<long>"), k=2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 4, 4), (0, 2, 3, 3)]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, near_duplicates])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
