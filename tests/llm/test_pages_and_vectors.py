@@ -38,6 +38,17 @@ def test_text_behind_an_open_head(page):
     assert [b.text for b in text_blocks(page)] == ["Story"]
 
 
+def test_wording_tells_notices_in_plain_containers(spark):
+    # made-up page: all blocks have the same tags
+    story = ["The river rose over the old stone bridge in the night and the farmers moved their cattle to the hills.",
+             "By morning the water had reached the market square, where the baker was still handing out bread."]
+    others = ["We use cookies to improve your experience on this website. Accept all cookies or manage your settings.",
+              "Advertisement: special offer, buy now and save with free shipping today."]
+    page = "<body>" + "".join(f"<div><p>{t}</p></div>" for t in [others[0], *story, others[1]])
+    found = extract_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text
+    assert found == "\n\n".join(story)
+
+
 def test_toxicity_learns_a_word(spark):
     pick = np.random.Generator(np.random.PCG64(2))
     rows = [(n, " ".join([*(f"w{k}" for k in pick.integers(0, 50, 20)), *["vile"] * (n % 3 == 0)]), int(n % 3 == 0)) for n in range(300)]
