@@ -29,9 +29,23 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder below the work folder."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`fresh_dir` named in this run and nothing reads any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+    _made.remove(path)
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -56,7 +70,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every file below ``path``."""
     fs, jpath = _fs_and_path(spark, path)
