@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.bpe import encode_and_decode
+from riskfold.llm.codebooks import compress_vectors
 from riskfold.llm.extraction import extract_text
 from riskfold.llm.fingerprints import compare_with_edits
 from riskfold.llm.language_model import score_texts
+from riskfold.llm.lexical import rank_documents
 from riskfold.llm.mtree import exact_top_k
 from riskfold.llm.packing import pack, token_pieces
 from riskfold.llm.passages import remove_repeated_passages
 from riskfold.llm.similarity import near_duplicates
+from riskfold.llm.simhash import simhash_duplicates
 from riskfold.llm.toxicity import fit_toxicity, score_toxicity
 from riskfold.llm.warc import read_archives, write_archives
 
@@ -88,3 +92,27 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model that six sevenths of them train."""
     return score_texts(_documents(spark, root), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its error and that of all embeddings with the same label."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096))
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").where(F.col("embedding").isNotNull() & finite).select("vec_id", "label", steps.alias("vector"))
+    codes, books = compress_vectors(vectors)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    two_digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry.cast("long"))), 2, "0"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.concat_ws("", two_digits).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group over fingerprints that differ in four bits at most."""
+    found = simhash_duplicates(_documents(spark, root))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

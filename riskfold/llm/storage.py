@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskfold.session import fresh_dir
+from riskfold.session import discard_dir, fresh_dir
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -12,3 +14,27 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
+
+
+class Versions:
+    """A table that each round of a job replaces: the version before goes as soon as the new one is complete."""
+
+    def __init__(self, label: str):
+        self.label, self.path = label, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, before = rows.sparkSession, self.path
+        self.path = fresh_dir(spark, self.label)
+        rows.write.parquet(self.path)
+        if before:
+            discard_dir(spark, before)
+        return spark.read.parquet(self.path)
+
+
+def sum_of_arrays(table: DataFrame, column: str, size: int) -> np.ndarray:
+    """Sum, place by place, of the equally long arrays that some rows of ``column`` hold, usually one a task."""
+    places = table.where(F.col(column).isNotNull()).select(F.posexplode(column).alias("place", "value"))
+    out = np.zeros(size, np.int64)
+    for row in places.groupBy("place").agg(F.sum("value").alias("total")).collect():
+        out[row["place"]] = row["total"]
+    return out
