@@ -101,6 +101,48 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+#: The five primes of XXH64.
+_P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
+    0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 42) -> np.ndarray:
+    """XXH64 of many byte spans of one buffer at once, as ``xxhash.xxh64_intdigest`` gives for each."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    lanes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    stir = lambda lane: _turn(lane * _P2, 31) * _P1
+    out = np.full(len(starts), seed + int(_P5), np.uint64)
+    at = starts.copy()
+    if len(long := np.flatnonzero(ends - starts >= 32)):
+        first = [np.uint64(x % 2**64) for x in (seed + int(_P1) + int(_P2), seed + int(_P2), seed, seed - int(_P1))]
+        sums = np.repeat(np.array(first)[:, None], len(long), axis=1)
+        while len(open_ := np.flatnonzero(ends[long] - at[long] >= 32)):
+            for k in range(4):
+                sums[k, open_] = _turn(sums[k, open_] + lanes[at[long[open_]] + 8 * k] * _P2, 31) * _P1
+            at[long[open_]] += 32
+        total = _turn(sums[0], 1) + _turn(sums[1], 7) + _turn(sums[2], 12) + _turn(sums[3], 18)
+        for part in sums:
+            total = (total ^ stir(part)) * _P1 + _P4
+        out[long] = total
+    out += (ends - starts).astype(np.uint64)
+    while len(own := np.flatnonzero(ends - at >= 8)):
+        out[own] = _turn(out[own] ^ stir(lanes[at[own]]), 27) * _P1 + _P4
+        at[own] += 8
+    own = np.flatnonzero(ends - at >= 4)
+    out[own] = _turn(out[own] ^ (lanes[at[own]] & np.uint64(2**32 - 1)) * _P1, 23) * _P2 + _P3
+    at[own] += 4
+    while len(own := np.flatnonzero(ends > at)):
+        out[own] = _turn(out[own] ^ padded[at[own]] * _P5, 11) * _P1
+        at[own] += 1
+    out = (out ^ (out >> np.uint64(33))) * _P2
+    out = (out ^ (out >> np.uint64(29))) * _P3
+    return out ^ (out >> np.uint64(32))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
     for batch in batches:

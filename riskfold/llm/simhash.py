@@ -18,16 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from riskfold.llm.components import connected_components
-from riskfold.llm.hashing import WordHasher, small_batches
+from riskfold.llm.hashing import WordHasher, small_batches, xxh64
 from riskfold.llm.storage import stored
 
 #: Fingerprints that vantage points are chosen from; the trees hold all of them.
 SAMPLE = 1 << 16
 #: Fingerprints of a shard that are compared without another fork, and those that one task compares at most.
 LEAF, MOST = 1 << 10, 1 << 20
+#: Points tried as the vantage point of a fork.
+VANTAGES = 8
 
 
 def simhash(texts: pa.Array, shingle: int = 4) -> np.ndarray:
@@ -41,13 +42,12 @@ def simhash(texts: pa.Array, shingle: int = 4) -> np.ndarray:
     at = np.cumsum(sizes) - sizes
     one_space = np.append(data, np.uint8(32))[np.repeat(starts - at, sizes) + np.arange(sizes.sum())]
     one_space[at + sizes - 1] = 32
-    text = one_space.tobytes().lower()
+    one_space[(one_space >= 65) & (one_space <= 90)] += 32
     words = np.diff(first)
     stop, number = np.repeat(first[1:], words), np.arange(len(starts))
     run = np.flatnonzero((number + shingle <= stop) | (number == np.repeat(first[:-1], words)))
     last = np.minimum(run + shingle, stop[run]) - 1
-    spans = zip(at[run].tolist(), (at + sizes - 1)[last].tolist())
-    hashes = np.fromiter((xxh64_intdigest(text[a:b], 42) for a, b in spans), np.uint64, len(run))
+    hashes = xxh64(one_space, at[run], (at + sizes - 1)[last])
     out = np.zeros(len(texts), np.uint64)
     for n, (a, b) in enumerate(zip(*(np.searchsorted(run, x).tolist() for x in (first[:-1], first[1:])))):
         counts = sum(np.unpackbits(hashes[c:min(c + (1 << 16), b)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64) for c in range(a, b, 1 << 16))
@@ -78,14 +78,19 @@ class Tree:
 
     def grow(self, points: np.ndarray, leaf: int) -> Tree:
         """Fork until a shard has at most ``leaf`` points, or a fork would send most of them to one side anyway."""
+        def sides(own: np.ndarray, vantage: np.uint64) -> tuple[int, int]:
+            """(size of the larger side, reach) of the most even fork by a vantage point."""
+            upto = np.cumsum(np.bincount(self.apart(own, vantage), minlength=65))
+            before = np.concatenate([np.zeros(self.gap, int), upto[:len(upto) - self.gap]])  # how many go to the inner side only
+            larger = np.maximum(upto, len(own) - before)
+            return int(larger.min()), int(larger.argmin())
+
         def fork(own: np.ndarray) -> Fork | int:
             if len(own) > leaf:
-                vantage = own[0]
-                apart = self.apart(own, vantage)
-                reach = int(np.partition(apart, (len(own) - 1) // 2)[(len(own) - 1) // 2])
-                inner, outer = own[apart <= reach], own[apart > reach - self.gap]
-                if max(len(inner), len(outer)) <= 0.9 * len(own):
-                    return Fork(vantage, reach, fork(inner), fork(outer))
+                (larger, reach), vantage = min((sides(own, v), v) for v in own[::len(own) // VANTAGES])
+                if larger <= 0.9 * len(own):
+                    apart = self.apart(own, vantage)
+                    return Fork(vantage, reach, fork(own[apart <= reach]), fork(own[apart > reach - self.gap]))
             self.shards += 1
             return self.shards - 1
 

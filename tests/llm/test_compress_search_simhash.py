@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from riskfold.llm import jobs
 from riskfold.llm.codebooks import compress_vectors
+from riskfold.llm.hashing import xxh64
 from riskfold.llm.lexical import rank_documents
 from riskfold.llm.simhash import link_fingerprints, simhash_duplicates
 from tests.llm.rows import SCHEMA, odd_documents
@@ -100,6 +101,14 @@ def test_ranked_search_in_empty_tables(spark):
     assert rank_documents(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
 
 
+def test_hashes_of_many_spans_equal_the_library():
+    data = np.random.Generator(np.random.PCG64(7)).integers(0, 256, 5000, np.uint8)
+    starts = np.arange(400)
+    ends = starts + np.arange(400) % 131
+    assert xxh64(data, starts, ends).tolist() == [xxh64_intdigest(data[a:b].tobytes(), 42) for a, b in zip(starts, ends)]
+    assert xxh64(data[:0], starts[:0], ends[:0]).tolist() == []
+
+
 def fingerprint(text: str | None) -> int:
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
     runs = [b" ".join(words[k:k + 4]) for k in range(max(1, len(words) - 3))] if words else []
