@@ -75,52 +75,6 @@ def coefficient_table(spark: SparkSession, model, features: Sequence[str]) -> Da
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-LR_GRID_C = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
-LR_GRID_PENALTY = ["l1", "l2"]
-
-
-def logistic_grid_search(assembled: DataFrame, folds: int = 5, grid_c: Sequence[float] = LR_GRID_C,
-                         penalties: Sequence[str] = LR_GRID_PENALTY, parallelism: int = 4,
-                         tol: float = 1e-9, max_iter: int = 1000):
-    """Mean held-out AUC of every (C, penalty) over the ``fold`` column, and the best refit on all rows.
-
-    Fits run concurrently from a thread pool.  Their coefficients, one small
-    row per fit, then score all held-out rows in one pass, and one job gives
-    every AUC.  Candidates and refit stop at the same tolerance.
-    Returns (results DataFrame, best model, (c, penalty)).
-    """
-    from riskfold.operators.metrics import auc_ks
-
-    spark = assembled.sparkSession
-    data = assembled.persist()
-    counts = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    grid = [(float(c), p) for c in grid_c for p in penalties]
-
-    def fit(task):
-        c, p, k = task
-        model = logistic_regression(c, p, total - counts.get(k, 0), max_iter, tol).fit(data.where(F.col("fold") != k))
-        return c, p, k, [float(w) for w in model.coefficients.toArray()], float(model.intercept)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fits = list(pool.map(fit, [(c, p, k) for c, p in grid for k in range(folds)]))
-    fitted = spark.createDataFrame(fits, "c double, penalty string, fold int, weights array<double>, intercept double")
-    margin = F.aggregate(F.zip_with("x", "weights", lambda x, w: x * w), F.col("intercept"), lambda a, b: a + b)
-    held = (data.select("label", "fold", vector_to_array(FEATURES_COL).alias("x")).join(F.broadcast(fitted), "fold")
-            .select("c", "penalty", "fold", "label", (1 / (1 + F.exp(-margin))).alias("score")))
-    aucs: dict = {}
-    for r in sorted(auc_ks(held, ["c", "penalty", "fold"], places=None).collect(), key=lambda r: r["fold"]):
-        if r["auc"] is not None:
-            aucs.setdefault((r["c"], r["penalty"]), []).append(r["auc"])
-    means = {key: sum(v) / len(v) for key, v in aucs.items()}
-    best_i = max(range(len(grid)), key=lambda i: means.get(grid[i], -1.0))  # the first of equals
-    rows = [(c, p, means.get((c, p)), i == best_i) for i, (c, p) in enumerate(grid)]
-    result = spark.createDataFrame(rows, "c double, penalty string, mean_auc double, is_best boolean")
-    best = logistic_regression(*grid[best_i], total, max_iter, tol).fit(data)
-    data.unpersist()
-    return result, best, grid[best_i]
-
-
 # ------------------------------------------------------------ boosted trees
 
 @dataclass

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import models, sampling, woe
+from riskfold.operators import logistic, models, sampling, woe
 from riskfold.operators.metrics import auc_ks, classification_metrics
 from riskfold.plans.common import OD_FEATURES, delinquency
 from riskfold.plans.delinquency_jobs import _date_cols
@@ -51,7 +51,7 @@ def logistic_grid_search(spark: SparkSession, root: str) -> DataFrame:
     folded = fixed_table(sampling.assign_folds(train, 5, FOLD_SEED, "entity", label="label"))
     folded.select("entity", "label", "fold").write.parquet(fresh_dir(spark, "fold_assignment"))
     assembled = models.assemble(folded, names, keep=["label", "fold"], missing=None)
-    result, best, _ = models.logistic_grid_search(assembled)
+    result, best, _ = logistic.grid_search(assembled)
     models.save_model(best, fresh_dir(spark, "logistic_grid_model"))
     return result
 
