@@ -15,8 +15,10 @@ The bin table is the contract between binning, encoding and selection::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,26 +141,82 @@ def woe_expressions(bin_rows: list, unseen: float = 0.0, special=binning.negativ
     return out
 
 
-MAX_BIN_ROWS = 200_000
-
-
 def collect_bins(bin_table: DataFrame, features: Sequence[str] | None = None) -> list:
-    """Bring the bin table's rows to the driver after checking its size."""
+    """The bin table's rows on the driver: a few for each feature, whatever the data."""
     t = bin_table if features is None else bin_table.where(F.col("feature").isin(*features))
-    rows = t.select("feature", "bin", "kind", "value", "lower", "upper", "woe").limit(MAX_BIN_ROWS + 1).collect()
-    if len(rows) > MAX_BIN_ROWS:
-        raise ValueError(f"bin table has more than the {MAX_BIN_ROWS} rows that encoding inlines")
-    return rows
+    return t.select("feature", "bin", "kind", "value", "lower", "upper", "woe").collect()
+
+
+class BinLookup:
+    """The bins of one feature as sorted arrays, searched by halves.
+
+    The rules are those of :func:`woe_expressions`: missing values take the
+    missing bin's WOE, special codes and discrete values match exactly, regular
+    values take the interval ``(lower, upper]`` that holds them, anything else
+    and any value of a feature with a single bin gives ``unseen`` or 0.
+    """
+
+    def __init__(self, bins: Sequence, unseen: float = 0.0):
+        self.unseen = unseen
+        of = lambda *kinds: [r for r in bins if r["kind"] in kinds]
+        self.single = len(bins) == 1
+        self.missing = next((r["woe"] for r in of("missing")), unseen)
+        exact = sorted(of("special", "category"), key=lambda r: r["value"])
+        self.values, self.value_woe = (np.array([r[c] for r in exact], float) for c in ("value", "woe"))
+        intervals = sorted(of("interval"), key=lambda r: (r["upper"] is None, r["upper"]))
+        self.uppers = np.array([r["upper"] for r in intervals if r["upper"] is not None], float)
+        self.interval_woe = np.array([r["woe"] for r in intervals], float)
+
+    def woe(self, x: np.ndarray) -> np.ndarray:
+        """WOE of every value; NaN is missing."""
+        if self.single:
+            return np.zeros(len(x))
+        out = np.full(len(x), self.unseen, float)
+        if len(self.interval_woe):
+            regular = x >= 0
+            place = np.searchsorted(self.uppers, x[regular])
+            out[regular] = np.append(self.interval_woe, self.unseen)[place]
+        if len(self.values):
+            at = np.minimum(np.searchsorted(self.values, x), len(self.values) - 1)
+            out = np.where(self.values[at] == x, self.value_woe[at], out)
+        return np.where(np.isnan(x), self.missing, out)
+
+
+def bin_lookups(bin_rows: Sequence, features: Sequence[str], unseen: float = 0.0) -> list[BinLookup]:
+    """A lookup for each of ``features``; one without bins gives ``unseen`` for every value."""
+    by_feature: dict[str, list] = {f: [] for f in features}
+    for r in bin_rows:
+        if r["feature"] in by_feature:
+            by_feature[r["feature"]].append(r)
+    return [BinLookup(by_feature[f], unseen) for f in features]
+
+
+def values_of(features: Sequence[str]) -> Column:
+    """The features as one array of doubles, NaN where missing."""
+    return F.array(*[F.coalesce(F.col(f"`{f}`").cast("double"), F.lit(float("nan"))) for f in features]).cast("array<double>")
+
+
+def woe_vectors(df: DataFrame, lookups: Sequence[BinLookup], features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``x``, the array of the features' WOE, in one pass without a shuffle."""
+    rows = df.select(F.struct(*[F.col(k) for k in keep]).alias("row"), values_of(features).alias("x"))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, len(lookups))
+            out = np.column_stack([b.woe(x[:, k]) for k, b in enumerate(lookups)]) if lookups else x
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(lookups))
+            yield pa.record_batch({"row": batch.column("row"), "x": pa.ListArray.from_arrays(offsets, pa.array(out.ravel(), pa.float64()))})
+
+    return rows.mapInArrow(encoded, rows.schema).select("row.*", "x")
 
 
 def woe_transform_wide(df: DataFrame, bin_table: DataFrame, features: Sequence[str] | None = None,
                        keep: Sequence[str] = ("entity",), unseen: float = 0.0) -> DataFrame:
-    """Replace each feature by its WOE in one projection (no shuffle)."""
-    rows = collect_bins(bin_table, features)
-    exprs = woe_expressions(rows, unseen)
-    names = list(features) if features is not None else sorted(exprs)
-    return df.select(*[F.col(k) for k in keep], *[
-        (exprs[f] if f in exprs else F.lit(float(unseen))).alias(f) for f in names])
+    """Replace each feature by its WOE (no shuffle)."""
+    bins = collect_bins(bin_table, features)
+    names = list(features) if features is not None else sorted({r["feature"] for r in bins})
+    coded = woe_vectors(df, bin_lookups(bins, names, unseen), names, keep)
+    return coded.select(*keep, *[F.col("x")[k].alias(f) for k, f in enumerate(names)])
 
 
 def woe_transform_long(df: DataFrame, bin_table: DataFrame, features: Sequence[str] | None = None,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import logistic, models, sampling, woe
+from riskfold.operators import models, sampling, woe
 from riskfold.operators.metrics import auc_ks, classification_metrics
+from riskfold.operators.scorecard import fit_scorecard
 from riskfold.plans.common import OD_FEATURES, delinquency
 from riskfold.plans.delinquency_jobs import _date_cols
 from riskfold.plans.selection_jobs import (delinquency_selection, read_feature_list, split_rows,
@@ -45,14 +46,11 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logistic_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Mean 5-fold AUC for 7 values of C and L1/L2, the best refit and saved."""
-    _, names, wide = _selected_woe(spark, root)
-    train = wide.where(F.col("split") == "train")
-    folded = fixed_table(sampling.assign_folds(train, 5, FOLD_SEED, "entity", label="label"))
-    folded.select("entity", "label", "fold").write.parquet(fresh_dir(spark, "fold_assignment"))
-    assembled = models.assemble(folded, names, keep=["label", "fold"], missing=None)
-    result, best, _ = logistic.grid_search(assembled)
-    models.save_model(best, fresh_dir(spark, "logistic_grid_model"))
+    """Mean 5-fold AUC for 7 values of C and L1/L2, the best refit and saved as a scorecard."""
+    sel = delinquency_selection(spark, root)
+    names = [r["feature"] for r in sel.selected.orderBy("rank").collect()]
+    card, result = fit_scorecard(sel.train, sel.bin_table, names)
+    card.save(spark, fresh_dir(spark, "logistic_grid_scorecard"))
     return result
 
 

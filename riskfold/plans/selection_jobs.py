@@ -55,7 +55,7 @@ def select_features(rows: DataFrame, features: list[str], key: str = "entity", l
     bt = fixed_table(woe.fit_bin_table(train, features, label, bin_num))
     ivt = selection.iv_filter(bt)
     kept = [r["feature"] for r in ivt.where("kept").orderBy("position").collect()]
-    encoded = woe.woe_transform_wide(train, bt, kept, keep=[key])
+    encoded = woe.woe_vectors(train, woe.bin_lookups(woe.collect_bins(bt, kept), kept), kept, keep=[key])
     corr = selection.vector_correlation(encoded, kept)
     groups = selection.correlated_groups(corr, kept, threshold)
     pruned = selection.correlation_prune(spark, groups, ivt.select("feature", "iv"), kept)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -59,6 +60,24 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     return r.load(path)
 
 
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table below ``root``; readers see the version before until it is complete."""
+    before = _versions(df.sparkSession, root)
+    return write_atomic(df, f"{root}/version-{(before[-1] if before else 0) + 1:09d}")
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`write_version`."""
+    if not (found := _versions(spark, root)):
+        raise FileNotFoundError(f"no complete version below {root}")
+    return read_stored(spark, f"{root}/version-{found[-1]:09d}")
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions, oldest first."""
+    return sorted({int(m[1]) for path, _, _ in list_files(spark, root) if (m := re.search(rf"/version-(\d+)/{SUCCESS}$", path))})
+
+
 def fixed_table(df: DataFrame) -> DataFrame:
     """``df`` written to a new folder of the shared work folder and read back.
 
