@@ -93,19 +93,21 @@ def node_of(sums: Sequence[int]) -> Node:
 def best_split(sums: np.ndarray, allowed: np.ndarray, s: Settings) -> tuple[Node, Node, Node] | None:
     """The split with the most gain and its two sides, from ``sums`` by (gradient, hessian, rows), feature and bin; bin 0 is missing."""
     total = sums[:, 0].sum(axis=1)
+    if total[1] < 2 * s.least_hessian * STEPS:
+        return None
     worth = lambda g, h: (g / STEPS) ** 2 / (h / STEPS + s.ridge)
-    upto = np.cumsum(sums[:, allowed, 1:], axis=2)[:, :, :-1]
-    sides = np.stack([upto, upto + sums[:, allowed, :1]], axis=1)  # missing values right, then left
-    left, right = sides, total[:, None, None, None] - sides
+    f, cut = np.nonzero(sums[2, allowed, 1:-1])  # behind an empty bin the sides are those behind the bin before it
+    upto = np.cumsum(sums[:, allowed, 1:-1], axis=2)[:, f, cut]
+    left = np.stack([upto, upto + sums[:, allowed[f], 0]], axis=2)  # missing values right, then left
+    right = total[:, None, None] - left
     gain = worth(left[0], left[1]) + worth(right[0], right[1]) - worth(total[0], total[1])
     gain[(np.minimum(left[1], right[1]) < s.least_hessian * STEPS) | (np.minimum(left[2], right[2]) == 0)] = 0
     if not gain.size or gain.max() <= 1e-12:
         return None
-    where = np.unravel_index(gain.transpose(1, 2, 0).argmax(), gain.transpose(1, 2, 0).shape)
-    f, cut, side = (int(k) for k in where)
+    at, side = (int(k) for k in np.unravel_index(gain.argmax(), gain.shape))
     node = node_of(total)
-    node.feature, node.cut, node.missing_left, node.gain = int(allowed[f]), cut + 1, bool(side), float(gain[side, f, cut])
-    return node, node_of(left[:, side, f, cut]), node_of(right[:, side, f, cut])
+    node.feature, node.cut, node.missing_left, node.gain = int(allowed[f[at]]), int(cut[at]) + 1, bool(side), float(gain[at, side])
+    return node, node_of(left[:, at, side]), node_of(right[:, at, side])
 
 
 def leaf_of(tree: Tree, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -320,6 +322,10 @@ class BoostedTrees:
     trees: list[Tree]
     settings: Settings
     curve: list = field(default_factory=list)
+    leaves: list[int] = field(init=False)  # of each tree trained, also of those cut off later
+
+    def __post_init__(self) -> None:
+        self.leaves = [sum(n.feature < 0 for n in tree.values()) for tree in self.trees]
 
     def threshold(self, node: Node) -> float:
         """Values below it go left; infinite where a split only parts missing values from the rest."""

@@ -1,42 +1,27 @@
-"""Model training, scoring and tuning on ``pyspark.ml``.
-
-* Logistic regression reproduces the C-weighted objective
-  ``sum(log_loss) + penalty(w) / C`` with ``regParam = 1 / (C * n)`` and
-  ``standardization=False``; L1 is ``elasticNetParam=1``.
-* Gradient-boosted trees take raw features.  Spark's trees reject missing
-  values, so a missing value is replaced by a sentinel below every real value
-  and the trees can still split it apart.
-* Per-round quantities (boosting curves) come from the fitted trees
-  themselves: the saved model's node table is turned into one SQL expression
-  per tree, so the margin after every round is a column, computed in one
-  pass over the scored rows.
+"""Plain logistic regression with ``pyspark.ml``.
+
+It reproduces the C-weighted objective ``sum(log_loss) + penalty(w) / C`` with
+``regParam = 1 / (C * n)`` and ``standardization=False``; L1 is
+``elasticNetParam=1``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import nan_to_null
-from riskfold.session import fresh_dir
-from riskfold.sources.store import fixed_table
 
-MISSING_SENTINEL = -1.0e12
 FEATURES_COL = "features"
 
 
 def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (),
-             missing: float | None = MISSING_SENTINEL) -> DataFrame:
-    """Add a vector column of ``features`` (NaN and NULL replaced by ``missing``)."""
+             missing: float | None = None) -> DataFrame:
+    """Add a vector column of ``features``; with ``missing``, NaN and NULL are replaced by it."""
     cols = [nan_to_null(f) for f in features]
     if missing is not None:
         cols = [F.coalesce(c, F.lit(float(missing))) for c in cols]
@@ -45,15 +30,6 @@ def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (),
     return va.transform(wide).select(*keep, FEATURES_COL)
 
 
-def probability_of_bad(model: Model, assembled: DataFrame, score: str = "score") -> DataFrame:
-    """Scores as the probability of class 1."""
-    out = model.transform(assembled)
-    return out.withColumn(score, vector_to_array(F.col("probability"))[1]).drop(
-        "rawPrediction", "probability", "prediction", FEATURES_COL)
-
-
-# ------------------------------------------------------------ logistic regression
-
 def logistic_regression(c: float = 1.0, penalty: str = "l2", n_rows: int = 1, max_iter: int = 1000,
                         tol: float = 1e-12) -> LogisticRegression:
     """An estimator for ``sum(log_loss) + penalty(w) / C`` over ``n_rows`` training rows."""
@@ -75,180 +51,6 @@ def coefficient_table(spark: SparkSession, model, features: Sequence[str]) -> Da
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-# ------------------------------------------------------------ boosted trees
-
-@dataclass
-class BoostParams:
-    max_iter: int = 10
-    max_depth: int = 4
-    step_size: float = 0.06
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    seed: int = 0
-
-
-def in_key_order(rows: DataFrame, key: str = "entity", partitions: int = 8) -> DataFrame:
-    """``rows`` in ``partitions`` partitions, placed and sorted by ``key``.
-
-    Tree fits draw their samples by partition and position, so a seeded fit
-    only repeats when both are fixed.  Raise ``partitions`` for training
-    tables of more than some tens of millions of rows.
-    """
-    return rows.repartition(partitions, F.col(key)).sortWithinPartitions(key)
-
-
-def gbt_classifier(p: BoostParams) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", lossType="logistic",
-                         maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
-                         subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset,
-                         seed=p.seed, minInstancesPerNode=1)
-
-
-def gbt_regressor(p: BoostParams) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES_COL, labelCol="label", lossType="squared",
-                        maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
-                        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset,
-                        seed=p.seed)
-
-
 def save_model(model, path: str) -> str:
     model.write().save(path)
     return path
-
-
-def tree_nodes(spark: SparkSession, model, path: str | None = None) -> list:
-    """Node rows of a tree ensemble: (treeID, id, prediction, featureIndex, threshold, left, right).
-
-    Read from the saved model's node table; its size is bounded by the model,
-    not by the data.
-    """
-    if path is None:
-        path = save_model(model, fresh_dir(spark, "model_nodes"))
-    data = spark.read.parquet(f"{path}/data")
-    return data.select(
-        "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.split.featureIndex").alias("featureIndex"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr"),
-        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right")).collect()
-
-
-def leaf_values(spark: SparkSession, model, nodes: list) -> DataFrame:
-    """(tree, leaf, value): each leaf's weighted output, leaves numbered in node-id order.
-
-    Spark's leaf-index column numbers a tree's leaves in that order.
-    """
-    weights = list(model.treeWeights)
-    by_tree: dict[int, list] = {}
-    for n in nodes:
-        if n["left"] < 0:
-            by_tree.setdefault(n["treeID"], []).append(n)
-    rows = []
-    for t, leaves in by_tree.items():
-        for j, n in enumerate(sorted(leaves, key=lambda n: n["id"])):
-            rows.append((int(t), j, float(weights[t]) * float(n["prediction"])))
-    return spark.createDataFrame(rows, "tree int, leaf int, value double")
-
-
-def round_margins(df: DataFrame, model, nodes: list, features: Sequence[str], keep: Sequence[str],
-                  missing: float = MISSING_SENTINEL) -> DataFrame:
-    """(keep..., round, margin): the ensemble's margin after each round for every row.
-
-    The model reports the leaf each row reaches in every tree; the leaves'
-    weighted outputs (a table bounded by the model size) are joined by
-    broadcast and summed in tree order per row.
-    """
-    spark = df.sparkSession
-    keep = list(keep)
-    assembled = assemble(df.withColumn("__row", F.monotonically_increasing_id()), features,
-                         keep=keep + ["__row"], missing=missing)
-    leaves = model.copy().setLeafCol("__leaves").transform(assembled).select(
-        *keep, "__row", F.posexplode(vector_to_array("__leaves")).alias("tree", "__leaf"))
-    values = F.broadcast(leaf_values(spark, model, nodes))
-    joined = leaves.withColumn("leaf", F.col("__leaf").cast("int")).join(values, ["tree", "leaf"])
-    w = Window.partitionBy("__row").orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(*keep, (F.col("tree") + 1).cast("int").alias("round"),
-                         F.sum("value").over(w).alias("margin"))
-
-
-def split_counts(spark: SparkSession, nodes: list, features: Sequence[str]) -> DataFrame:
-    """Internal split nodes per feature over all trees: (feature, splits)."""
-    counts: dict[int, int] = {}
-    for n in nodes:
-        if n["left"] >= 0:
-            counts[n["featureIndex"]] = counts.get(n["featureIndex"], 0) + 1
-    return spark.createDataFrame([(features[i], c) for i, c in counts.items()], "feature string, splits bigint")
-
-
-def _patience_cut(curve: list[tuple[int, float]], patience: int) -> tuple[list[tuple[int, float]], bool]:
-    """The curve up to ``patience`` rounds after its best, and whether that stop was reached."""
-    kept, best_r, best_v = [], None, None
-    for r, v in curve:
-        kept.append((r, v))
-        if v is not None and (best_v is None or v > best_v):
-            best_r, best_v = r, v
-        if best_r is not None and r >= best_r + patience:
-            return kept, True
-    return kept, False
-
-
-def boosting_cv(data: DataFrame, features: Sequence[str], p: BoostParams, folds: int = 5,
-                max_rounds: int = 300, patience: int = 50, parallelism: int = 5,
-                first_rounds: int | None = None, key: str = "entity") -> list[tuple[int, float]]:
-    """Mean held-out AUC after every round over ``fold``; stops ``patience`` rounds after the best.
-
-    ``data`` holds ``key``, label, ``fold`` and the raw features.  Each fold's model is
-    fitted with a number of trees (fits run concurrently); the held-out
-    margins after every round are scored in one grouped AUC job.  Boosting
-    with a fixed seed grows the same first trees whatever the round limit, so
-    the folds are first fitted with ``first_rounds`` trees (default twice the
-    patience) and refitted with ``max_rounds`` only when the curve has not
-    stopped by then.  Returns [(round, mean_auc)] for the rounds kept.
-    """
-    from riskfold.operators.metrics import auc_ks
-
-    spark = data.sparkSession
-    data = fixed_table(data)
-
-    def curve_for(rounds: int) -> list[tuple[int, float]]:
-        prm = BoostParams(rounds, p.max_depth, p.step_size, p.subsampling_rate, p.feature_subset, p.seed)
-
-        def run(k: int) -> DataFrame:
-            train = assemble(in_key_order(data.where(F.col("fold") != k), key), features, keep=["label"])
-            model = gbt_classifier(prm).fit(train)
-            nodes = tree_nodes(spark, model)
-            held = data.where(F.col("fold") == k)
-            m = round_margins(held, model, nodes, features, ["label"])
-            return m.withColumn("fold", F.lit(k))
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(run, range(folds)))
-        union = parts[0]
-        for x in parts[1:]:
-            union = union.unionByName(x)
-        # The per-round margins feed several passes of the AUC; keep them for
-        # this curve only.
-        union = union.persist()
-        per_fold = auc_ks(union, ["fold", "round"], score="margin", places=None)
-        curve = sorted((r["round"], r["mean_auc"]) for r in
-                       per_fold.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect())
-        union.unpersist()
-        return curve
-
-    first = min(max_rounds, first_rounds or 2 * patience)
-    for rounds in sorted({first, max_rounds}):
-        kept, stopped = _patience_cut(curve_for(rounds), patience)
-        if stopped or rounds == max_rounds:
-            return kept
-    return kept
-
-
-def best_of_curve(curve: list[tuple[int, float]]) -> tuple[int, float]:
-    best_r, best_v = curve[0][0], curve[0][1]
-    for r, v in curve:
-        if v is not None and (best_v is None or v > best_v):
-            best_r, best_v = r, v
-    return best_r, best_v
-
-
-def load_gbt_classifier(path: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(path)

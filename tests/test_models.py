@@ -1,4 +1,4 @@
-"""Model helpers: boosting prefixes, per-round margins and logistic optimality."""
+"""Plain logistic regression meets its optimality condition."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskfold.operators import models
 
@@ -22,43 +21,6 @@ def rows(spark):
     return spark.createDataFrame(data, "entity string, x1 double, x2 double, label int, fold int").persist()
 
 
-def _trees(spark, model):
-    by_tree = {}
-    for n in models.tree_nodes(spark, model):
-        by_tree.setdefault(n["treeID"], []).append((n["id"], n["featureIndex"], tuple(n["thr"] or ()),
-                                                    round(n["prediction"], 12)))
-    return {t: sorted(v) for t, v in by_tree.items()}
-
-
-def test_shorter_boosting_run_grows_the_same_first_trees(spark, rows):
-    data = models.assemble(rows, ["x1", "x2"], keep=["label"])
-    short = models.gbt_classifier(models.BoostParams(max_iter=4, max_depth=3)).fit(data)
-    long = models.gbt_classifier(models.BoostParams(max_iter=8, max_depth=3)).fit(data)
-    a, b = _trees(spark, short), _trees(spark, long)
-    assert all(a[t] == b[t] for t in range(4))
-
-
-def test_round_margins_end_at_the_model_margin(spark, rows):
-    data = models.assemble(rows, ["x1", "x2"], keep=["label"])
-    model = models.gbt_classifier(models.BoostParams(max_iter=5, max_depth=3)).fit(data)
-    nodes = models.tree_nodes(spark, model)
-    m = models.round_margins(rows, model, nodes, ["x1", "x2"], ["entity"])
-    last = {r["entity"]: r["margin"] for r in m.where(F.col("round") == 5).collect()}
-    raw = model.transform(models.assemble(rows, ["x1", "x2"], keep=["entity"])).select(
-        "entity", "rawPrediction").collect()
-    for r in raw:
-        assert math.isclose(last[r["entity"]], float(r["rawPrediction"][1]), rel_tol=1e-9, abs_tol=1e-9)
-
-
-def test_boosting_cv_stops_after_patience(spark, rows):
-    curve = models.boosting_cv(rows, ["x1", "x2"], models.BoostParams(max_depth=2), folds=5, max_rounds=12,
-                               patience=3)
-    rounds = [r for r, _ in curve]
-    assert rounds == list(range(1, len(rounds) + 1))
-    best = max(range(len(curve)), key=lambda i: (curve[i][1], -i))
-    assert rounds[-1] <= curve[best][0] + 3
-
-
 def test_logistic_fit_meets_optimality_condition(spark, rows):
     data = models.assemble(rows.fillna(0.0), ["x1", "x2"], keep=["label"], missing=None)
     model = models.fit_logistic(data, 1.0, "l2")
@@ -76,18 +38,3 @@ def test_logistic_fit_meets_optimality_condition(spark, rows):
     scale = max(1.0, max(abs(x) for x in w))
     assert max(abs(x) for x in grad) / scale < 1e-4 * len(rows.collect())
     assert abs(g0) < 1e-4 * len(rows.collect())
-
-
-def test_seeded_trees_do_not_depend_on_shuffle_settings(spark):
-    rows = spark.createDataFrame([(f"{i:05d}", float(i * 37 % 101), float(i * 53 % 89), int(i * 37 % 101 + i % 7 > 55)) for i in range(400)],
-                                 "entity string, x1 double, x2 double, label int")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    found = []
-    for n in ("3", "11"):
-        spark.conf.set("spark.sql.shuffle.partitions", n)
-        train = models.assemble(models.in_key_order(rows.repartition("x1")), ["x1", "x2"], keep=["label"])
-        model = models.gbt_classifier(models.BoostParams(max_iter=3)).fit(train)
-        scored = models.probability_of_bad(model, models.assemble(rows, ["x1", "x2"], keep=["entity"]))
-        found.append({r["entity"]: round(r["score"], 9) for r in scored.collect()})
-    spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert found[0] == found[1]
