@@ -48,6 +48,20 @@ def days_since_month(c, as_of="2019-06-01", fill_missing: bool = True) -> Column
     return days.cast("int")
 
 
+#: Stands for a missing month among day numbers; before the first valid day.
+NO_DAY = -1_000_000
+
+
+def month_day(c) -> Column:
+    """Day number (since 1970) of the 1st of a ``yyyyMM`` month, :data:`NO_DAY` for a NULL month, NULL for an invalid one."""
+    return F.when(_col(c).isNull(), F.lit(NO_DAY)).otherwise(F.unix_date(month_start(c)))
+
+
+def days_from(day, as_of) -> Column:
+    """Days from a day number of :func:`month_day` to the date ``as_of``; a missing month gives 0."""
+    return F.when(_col(day) == NO_DAY, F.lit(0)).otherwise(F.unix_date(_col(as_of)) - _col(day))
+
+
 def days_since_date(c, as_of="2019-07-22", fill_missing: bool = True) -> Column:
     """Days from a ``yyyyMMdd`` day to ``as_of``.
 

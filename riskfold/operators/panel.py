@@ -153,3 +153,33 @@ def rollup_features(rollup: DataFrame, keys: Sequence[str] = ("entity",),
             F.lit(label_name).alias("feature"), F.col("latest").cast("double").alias("value"))))
     exploded = rollup.select(*keys, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__f"))
     return exploded.select(*keys, F.col("__f.feature").alias("feature"), F.col("__f.value").alias("value"))
+
+
+def moving_features(df: DataFrame, variables: Sequence[Variable], keys: Sequence[str] = ("entity",),
+                    windows: Sequence[int] = WINDOWS, month: str = "month",
+                    tiebreak: Sequence[str] = ("loaded_at",)) -> DataFrame:
+    """The recent-window features of every key as of every month in which it has a row.
+
+    One row per (keys, month) with a column ``w{N}_{stat}_{var}`` or ``w1_{var}``
+    for each feature of :func:`rollup_features`, computed from the rows up to
+    that month alone; rows without a month take no part.
+
+    Plan: one sorted window whose frames move along each history.  No month
+    needs more than its newest rows, as many as the widest window holds, so a
+    key with a huge history is cut to those before it is shuffled by key.
+    """
+    keys, top = list(keys), max(windows)
+    newest = Window.partitionBy(*keys, month).orderBy(*[F.col(t).desc_nulls_last() for t in tiebreak] or [F.lit(0)])
+    rows = df.where(F.col(month).isNotNull()).withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") <= top)
+    values = rows.select(*keys, month, "__rn", *[nan_to_null(v.expr).alias(f"__v{k}") for k, v in enumerate(variables)])
+    history = Window.partitionBy(*keys).orderBy(F.col(month).asc(), F.col("__rn").desc())
+    features = []
+    for k, v in enumerate(variables):
+        x = F.col(f"__v{k}")
+        stats = {"avg": F.avg(x), "max": F.max(x), "min": F.min(x), "sum": F.sum(x), "first": F.last(x, ignorenulls=True), "last": F.first(x, ignorenulls=True)}
+        for n in windows:
+            for stat in KIND_STATS[v.kind]:
+                value = stats[stat].over(history.rowsBetween(1 - n, 0))
+                features.append((round_half_even(value, 3) if stat in ("avg", "max", "min") else value).alias(f"w{n}_{stat}_{v.name}"))
+        features.append(x.alias(f"w1_{v.name}"))
+    return values.select(*keys, month, "__rn", *features).where("__rn = 1").drop("__rn")

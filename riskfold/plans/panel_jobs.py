@@ -129,14 +129,16 @@ def filter_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_variables(spark: SparkSession, root: str, as_of: str = PANEL_AS_OF,
-                      include=None) -> list[Variable]:
+                      include=None, days=None) -> list[Variable]:
     """Roll-up spec from the variable catalog (a fixed table of ~20 rows).
 
     Additive, peak and flag kinds keep their kind; one-off, status and
     month-valued one-offs are rolled up as first/last (status coded 0-4, months
     as days to ``as_of``); the month column and latest-only variables give
-    only their newest value.
+    only their newest value.  ``days`` turns a month column into its value
+    where that isn't the days to one fixed day.
     """
+    days = days or (lambda name: D.days_since_month(name, as_of))
     cat = table(spark, root, "variable_catalog").where(F.col("source_table") == "account_months")
     rows = sorted(cat.collect(), key=lambda r: r["position"])
     out = []
@@ -146,7 +148,7 @@ def catalog_variables(spark: SparkSession, root: str, as_of: str = PANEL_AS_OF,
         name, kind, family = r["variable"], r["kind"], r["family"]
         expr = F.col(name)
         if kind == "month":
-            expr = D.days_since_month(name, as_of)
+            expr = days(name)
             kind = "one_off" if family == "one_off" else "latest"
         elif kind == "status":
             expr = _encode(name)
