@@ -41,13 +41,13 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     on earlier merges that could take b away together with what follows it.
     """
     reach: dict[str, int] = {}
-    rivals: dict[str, int] = {}  # by left part: the furthest reach of the right parts merged so far
+    rivals: dict[str, int] = {}  # by left part: the furthest reach of the merges so far that take it away
     for left, right in merges:
         a, b = reach.get(left, 1), reach.get(right, 1)
         width = _width(left)
         whole = max(a, width + max(b, _width(right) + rivals.get(right, 0)))
         reach[left + right] = max(reach.get(left + right, 1), whole)
-        rivals[left] = max(rivals.get(left, 0), b)
+        rivals[left] = max(rivals.get(left, 0), whole)
     return max(reach.values(), default=1)
 
 

@@ -95,6 +95,8 @@ class Spelling:
         """Natural logarithm of each letter's probability after its context."""
         out, open_, factor = np.full(len(keys), -np.log(LETTERS)), np.arange(len(keys)), np.zeros(len(keys))
         for level in range(ORDER, -1, -1):
+            if not len(self.keys[level]):  # nothing was learned
+                continue
             wanted = parent_key(keys[open_], level)
             at = np.minimum(np.searchsorted(self.keys[level], wanted), len(self.keys[level]) - 1)
             hit = self.keys[level][at] == wanted
