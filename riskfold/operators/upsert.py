@@ -26,10 +26,10 @@ def validate_panel(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def merge_panel(deliveries: DataFrame, table_dir: str, quarantine_dir: str, staging_dir: str) -> None:
+def merge_panel(deliveries: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Quarantine keyless rows, then upsert the rest by (entity, month), latest delivery winning."""
     rows = nan_to_null_all(deliveries).persist()
     ok = usable_key()
     rows.where(~ok).write.mode("overwrite").parquet(quarantine_dir)
-    upsert_partitions(rows.where(ok), table_dir, PANEL_KEYS, "loaded_at", "month", staging_dir)
+    upsert_partitions(rows.where(ok), table_dir, PANEL_KEYS, "loaded_at", "month")
     rows.unpersist()

@@ -25,7 +25,7 @@ def panel_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_into_panel(spark: SparkSession, deliveries: DataFrame, base: str) -> DataFrame:
-    merge_panel(deliveries, f"{base}/panel", f"{base}/quarantine", f"{base}/staging")
+    merge_panel(deliveries, f"{base}/panel", f"{base}/quarantine")
     return read_table(spark, f"{base}/panel", ACCOUNT_MONTHS, UPSERT_COLUMNS)
 
 

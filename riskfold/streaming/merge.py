@@ -1,21 +1,25 @@
 """Keyed upsert into a Parquet table partitioned by one column.
 
-Only the partitions that an update touches are read and rewritten: the
-updates are merged with those partitions (per key the row with the greatest
-ordering value wins), the merged rows are staged, and the staged partitions
-replace the old ones with a dynamic partition overwrite.  Staging first
-means the table is never read and overwritten by the same job.  Applying the
-same update twice gives the same table, so a replayed micro-batch is harmless.
+Only the partitions that an update touches are read and rewritten: the updates
+are merged with them (per key the row with the greatest ordering value wins) and
+written beside the old ones.  A manifest names the folder that holds each
+partition; its new version appears as a whole once all data is complete, so a
+stop at any moment leaves the table as it was before or after the update.
+Applying the same update twice gives the same table, so a replayed micro-batch
+is harmless.  Replaced partitions stay on disk until they are cleared.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfold.session import path_exists
+from riskfold.session import list_files
+from riskfold.sources.store import read_latest, write_version
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -24,25 +28,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
 
 
-def upsert_partitions(updates: DataFrame, table_dir: str, keys: Sequence[str], order_col: str,
-                      partition_col: str, staging_dir: str) -> None:
+def held_partitions(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The folder that holds each partition, by its name such as ``month=201901``; as many as there are partitions."""
+    if not list_files(spark, f"{table_dir}/manifest"):
+        return {}
+    return {r["partition"]: r["folder"] for r in read_latest(spark, f"{table_dir}/manifest").collect()}
+
+
+def upsert_partitions(updates: DataFrame, table_dir: str, keys: Sequence[str], order_col: str, partition_col: str) -> None:
     """Merge ``updates`` into the table at ``table_dir`` (created on first use)."""
-    spark = updates.sparkSession
-    columns = updates.columns
+    spark, held = updates.sparkSession, held_partitions(updates.sparkSession, table_dir)
     updates = updates.persist()
     merged = updates
-    if path_exists(spark, table_dir):
+    if held:
         touched = updates.select(partition_col).distinct()
-        current = spark.read.schema(updates.schema).parquet(table_dir).select(*columns)
-        current = current.join(F.broadcast(touched), partition_col, "left_semi")
-        merged = current.unionByName(updates)
-    merged = latest_per_key(merged, keys, order_col)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_dir)
-    staged = spark.read.schema(updates.schema).parquet(staging_dir).select(*columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_dir))
+        current = read_table(spark, table_dir, updates.schema, updates.columns)
+        merged = current.join(F.broadcast(touched), partition_col, "left_semi").unionByName(updates)
+    folder = f"run={uuid.uuid4().hex}"
+    latest_per_key(merged, keys, order_col).write.partitionBy(partition_col).parquet(f"{table_dir}/data/{folder}")
     updates.unpersist()
-
-
-def read_table(spark, table_dir: str, schema, columns: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_dir).select(*columns)
+    written = {m[1]: folder for path, _, _ in list_files(spark, f"{table_dir}/data/{folder}") if (m := re.search(rf"/{folder}/([^/]+=[^/]*)/[^/]+$", path))}
+    if written or not held:
+        manifest = spark.createDataFrame(sorted((held | written).items()), "partition string, folder string")
+        write_version(manifest.coalesce(1), f"{table_dir}/manifest")
+
+
+def read_table(spark: SparkSession, table_dir: str, schema, columns: Sequence[str]) -> DataFrame:
+    """The table as its newest manifest has it."""
+    paths = [f"{table_dir}/data/{folder}/{name}" for name, folder in held_partitions(spark, table_dir).items()]
+    if not paths:
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).option("basePath", f"{table_dir}/data").parquet(*paths).select(*columns)

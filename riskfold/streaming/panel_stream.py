@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskfold.operators.prepare import nan_to_null_all
 from riskfold.sources.tables import ACCOUNT_MONTHS, PLACEHOLDER_ENTITY
-from riskfold.streaming.merge import upsert_partitions
+from riskfold.streaming.merge import read_table, upsert_partitions
 
 PANEL_KEYS = ["entity", "month"]
 
@@ -26,16 +26,14 @@ def usable_key(entity: str = "entity", month: str = "month"):
     return (F.col(entity) != F.lit(PLACEHOLDER_ENTITY)) & F.col(month).isNotNull()
 
 
-def merge_deliveries(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str,
-                     staging_root: str) -> None:
+def merge_deliveries(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
     """Quarantine keyless rows and upsert the rest into the current panel."""
     batch = nan_to_null_all(batch).persist()
     ok = usable_key()
     (batch.where(~ok).withColumn("reason", F.when(F.col("month").isNull(), "missing month")
                                  .otherwise("placeholder entity"))
      .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
-    upsert_partitions(batch.where(ok), table_dir, PANEL_KEYS, "loaded_at", "month",
-                      f"{staging_root}/batch={batch_id}")
+    upsert_partitions(batch.where(ok), table_dir, PANEL_KEYS, "loaded_at", "month")
     batch.unpersist()
 
 
@@ -47,13 +45,12 @@ def start_panel_stream(spark: SparkSession, source_dir: str, table_dir: str, qua
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_dir)
-    staging_root = f"{checkpoint_dir.rstrip('/')}/staging"
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: merge_deliveries(df, bid, table_dir, quarantine_dir, staging_root))
+              .foreachBatch(lambda df, bid: merge_deliveries(df, bid, table_dir, quarantine_dir))
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/offsets"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_panel(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(ACCOUNT_MONTHS).parquet(table_dir).select(*ACCOUNT_MONTHS.fieldNames())
+    return read_table(spark, table_dir, ACCOUNT_MONTHS, ACCOUNT_MONTHS.fieldNames())

@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from riskfold.functions.dates import utc_month
 from riskfold.functions.numeric import nan_to_null
 from riskfold.sources.tables import SCORE_LOG
-from riskfold.streaming.merge import upsert_partitions
+from riskfold.streaming.merge import read_table, upsert_partitions
 
 MONITOR_KEYS = ["model_version", "month"]
+COUNTS = "model_version string, month int, n_scores long, n_scored long, score_sum double, n_labelled long, n_bad long, batch long"
 
 
 def monthly_counts(scores: DataFrame) -> DataFrame:
@@ -44,11 +45,9 @@ def start_score_monitor(spark: SparkSession, source_dir: str, table_dir: str, ch
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     counts = monthly_counts(reader.parquet(source_dir))
-    staging_root = f"{checkpoint_dir.rstrip('/')}/staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("batch", F.lit(batch_id)), table_dir, MONITOR_KEYS, "batch",
-                          "month", f"{staging_root}/batch={batch_id}")
+        upsert_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")), table_dir, MONITOR_KEYS, "batch", "month")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/offsets"))
@@ -57,4 +56,4 @@ def start_score_monitor(spark: SparkSession, source_dir: str, table_dir: str, ch
 
 
 def read_monitor(spark: SparkSession, table_dir: str) -> DataFrame:
-    return monitor_view(spark.read.parquet(table_dir).drop("batch"))
+    return monitor_view(read_table(spark, table_dir, COUNTS, ["model_version", "month", "n_scores", "n_scored", "score_sum", "n_labelled", "n_bad"]))

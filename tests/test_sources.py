@@ -11,7 +11,8 @@ from riskfold.plans.delinquency_jobs import clean_id_lists
 from riskfold.session import fresh_dir
 from riskfold.sources.store import read_stored, stored_or_compute, write_atomic
 from riskfold.sources.text import positional_schema, read_delimited, read_with_sidecar
-from riskfold.streaming.merge import upsert_partitions
+from riskfold.streaming import merge
+from riskfold.streaming.merge import read_table, upsert_partitions
 
 
 def write_lines(spark, path, lines):
@@ -81,13 +82,32 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark):
     schema = "entity string, loaded_at timestamp, v double, month int"
     first = spark.createDataFrame([("a", t1, 1.0, 201812), ("b", t1, 2.0, 201812)], schema)
     late = spark.createDataFrame([("a", t2, 10.0, 201812), ("c", t2, 3.0, 201901)], schema)
-    upsert_partitions(first, f"{base}/t", ["entity", "month"], "loaded_at", "month", f"{base}/s1")
-    upsert_partitions(late, f"{base}/t", ["entity", "month"], "loaded_at", "month", f"{base}/s2")
-    upsert_partitions(late, f"{base}/t", ["entity", "month"], "loaded_at", "month", f"{base}/s3")
-    got = sorted((r["entity"], r["month"], r["v"]) for r in spark.read.parquet(f"{base}/t").collect())
+    upsert_partitions(first, f"{base}/t", ["entity", "month"], "loaded_at", "month")
+    upsert_partitions(late, f"{base}/t", ["entity", "month"], "loaded_at", "month")
+    upsert_partitions(late, f"{base}/t", ["entity", "month"], "loaded_at", "month")
+    got = sorted((r["entity"], r["month"], r["v"]) for r in read_table(spark, f"{base}/t", schema, ["entity", "month", "v"]).collect())
     assert got == [("a", 201812, 10.0), ("b", 201812, 2.0), ("c", 201901, 3.0)]
 
 
+def test_upsert_that_stops_before_its_end_changes_nothing_and_can_be_repeated(spark, monkeypatch):
+    base, schema = fresh_dir(spark, "stopped"), "entity string, n int, v double, month int"
+    rows = lambda: sorted((r["entity"], r["month"], r["v"]) for r in read_table(spark, base, schema, ["entity", "month", "v"]).collect())
+    assert rows() == []
+    upsert_partitions(spark.createDataFrame([("a", 1, 1.0, 201812), ("b", 1, 2.0, 201812), ("d", 1, 4.0, None)], schema), base, ["entity", "month"], "n", "month")
+    before, late = rows(), spark.createDataFrame([("a", 2, 10.0, 201812), ("c", 2, 3.0, 201901)], schema)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            upsert_partitions(late, base, ["entity", "month"], "n", "month")
+    assert rows() == before
+    upsert_partitions(late, base, ["entity", "month"], "n", "month")
+    assert rows() == [("a", 201812, 10.0), ("b", 201812, 2.0), ("c", 201901, 3.0), ("d", None, 4.0)]
+
+
 def test_malformed_panel_lines_are_quarantined(spark, tmp_path):
     from riskfold.plans import ingest_jobs
 
