@@ -175,7 +175,7 @@ class Block:
     def add(self, trees: Sequence[Tree], s: Settings) -> None:
         self.margins = np.stack([m + output(tree, self.codes, s) for m, tree in zip(self.margins, trees)])
 
-    def judge(self, s: Settings) -> list[tuple[float | None, float | None]]:
+    def measured(self, s: Settings) -> list[tuple[float | None, float | None]]:
         """AUC and mean squared error of each model on the rows that it leaves out."""
         out = []
         for fold, margin in zip(self.folds, self.margins):
@@ -237,7 +237,7 @@ def boost(source: Block | Spread, models: int, s: Settings, patience: int | None
         for own, tree in zip(out.trees, trees):
             own.append(tree)
         if patience is not None:
-            out.curve.append(source.judge(s))
+            out.curve.append(source.measured(s))
             series = {"auc": ([mean_auc(x) for x in out.curve], False), "l2": ([x[0][1] for x in out.curve], True)}
             if any(number - 1 - first_best(*series[w]) >= patience for w in watch):
                 break
@@ -288,7 +288,7 @@ class Spread:
 
         return self.rows.mapInArrow(moved, self.rows.schema)
 
-    def judge(self, s: Settings) -> list[tuple[float | None, float | None]]:
+    def measured(self, s: Settings) -> list[tuple[float | None, float | None]]:
         models = F.array(*[F.struct(F.lit(k).alias("model"), F.lit(fold).alias("of"), F.col("margins")[k].alias("score")) for k, fold in enumerate(self.folds)])
         held = self._with_margins(s).select("label", "fold", F.inline(models)).where("fold = of")
         chance = 1 / (1 + F.exp(-F.col("score"))) if s.loss == "logistic" else F.col("score")
