@@ -155,6 +155,48 @@ def rollup_features(rollup: DataFrame, keys: Sequence[str] = ("entity",),
     return exploded.select(*keys, F.col("__f.feature").alias("feature"), F.col("__f.value").alias("value"))
 
 
+def recent_features(df: DataFrame, variables: Sequence[Variable], keys: Sequence[str] = ("entity",),
+                    windows: Sequence[int] = WINDOWS, month: str = "month",
+                    tiebreak: Sequence[str] = ("loaded_at",)) -> DataFrame:
+    """(keys, feature, value) rows named ``w{N}_{stat}_{var}`` and ``w1_{var}``, the newest row's value.
+
+    Each kind of variable has the statistics of ``KIND_STATS``, averages and
+    extremes rounded half-even to 3 places; one of kind ``label`` gives its
+    newest value under its own name.  NULL and NaN are skipped; a window
+    without a value gives NULL.
+
+    Plan: the newest rows of a key, no more than the widest window holds, become
+    one sorted array, and every statistic is read from that.  There is one
+    exchange, and no row for each value, whatever the number of variables.
+    """
+    keys = list(keys)
+    newest = recent_rows(df, keys, max(windows), month, tiebreak, "__rn")
+    rows = newest.select(*keys, F.struct("__rn", F.array(*[nan_to_null(v.expr) for v in variables]).alias("values")).alias("__row"))
+    histories = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("__row")).alias("__rows"))
+    spec = F.array(*[F.struct(F.lit(v.name).alias("name"), F.lit(v.kind).alias("kind"), F.lit(k).alias("at")) for k, v in enumerate(variables)])
+    series = histories.select(*keys, F.explode(F.transform(spec, lambda v: F.struct(
+        v["name"].alias("name"), v["kind"].alias("kind"),
+        F.transform("__rows", lambda row: F.get(row["values"], v["at"])).alias("values")))).alias("__v"))
+    known = series.select(*keys, "__v", *[F.filter(F.slice("__v.values", 1, n), lambda x: x.isNotNull()).alias(f"__known_{n}") for n in windows])
+    summed = known.select("*", *[F.when(F.size(f"__known_{n}") > 0, F.aggregate(f"__known_{n}", F.lit(0.0), lambda total, x: total + x)).alias(f"__sum_{n}") for n in windows])
+
+    def statistic(stat: str, n: int) -> Column:
+        values, total = F.col(f"__known_{n}"), F.col(f"__sum_{n}")
+        return {"avg": round_half_even(F.try_divide(total, F.size(values)), 3), "max": round_half_even(F.array_max(values), 3),
+                "min": round_half_even(F.array_min(values), 3), "sum": total,
+                "first": F.get(values, F.lit(0)), "last": F.get(values, F.size(values) - 1)}[stat]
+
+    def feature(prefix: str, value: Column) -> Column:
+        return F.struct(F.concat(F.lit(prefix), "__v.name").alias("feature"), value.alias("value"))
+
+    latest = F.get("__v.values", F.lit(0))
+    features = F.when(F.col("__v.kind") == "label", F.array(feature("", latest)))
+    for kind in sorted({v.kind for v in variables} - {"label"}):
+        features = features.when(F.col("__v.kind") == kind, F.array(
+            *[feature(f"w{n}_{stat}_", statistic(stat, n)) for n in windows for stat in KIND_STATS[kind]], feature("w1_", latest)))
+    return summed.select(*keys, F.inline(features))
+
+
 def moving_features(df: DataFrame, variables: Sequence[Variable], keys: Sequence[str] = ("entity",),
                     windows: Sequence[int] = WINDOWS, month: str = "month",
                     tiebreak: Sequence[str] = ("loaded_at",)) -> DataFrame:

@@ -44,9 +44,14 @@ def upsert_partitions(updates: DataFrame, table_dir: str, keys: Sequence[str], o
         touched = updates.select(partition_col).distinct()
         current = read_table(spark, table_dir, updates.schema, updates.columns)
         merged = current.join(F.broadcast(touched), partition_col, "left_semi").unionByName(updates)
-    folder = f"run={uuid.uuid4().hex}"
-    latest_per_key(merged, keys, order_col).write.partitionBy(partition_col).parquet(f"{table_dir}/data/{folder}")
+    write_partitions(latest_per_key(merged, keys, order_col), table_dir, partition_col)
     updates.unpersist()
+
+
+def write_partitions(rows: DataFrame, table_dir: str, partition_col: str) -> None:
+    """Replace the partitions that ``rows`` has; all others stay as they are, and readers see all changes or none."""
+    spark, held, folder = rows.sparkSession, held_partitions(rows.sparkSession, table_dir), f"run={uuid.uuid4().hex}"
+    rows.write.partitionBy(partition_col).parquet(f"{table_dir}/data/{folder}")
     written = {m[1]: folder for path, _, _ in list_files(spark, f"{table_dir}/data/{folder}") if (m := re.search(rf"/{folder}/([^/]+=[^/]*)/[^/]+$", path))}
     if written or not held:
         manifest = spark.createDataFrame(sorted((held | written).items()), "partition string, folder string")
