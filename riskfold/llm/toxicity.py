@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskfold.llm.hashing import NOT_ALPHANUMERIC, WordHasher, mix, small_batches
 
@@ -107,13 +106,12 @@ def score_toxicity(docs: DataFrame, model: SparseLogistic, text_col: str = "text
     Whole texts are read.  Null and empty texts get the intercept's
     probability.  An input column named ``score_col`` is replaced.
     """
-    docs = docs.drop(score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            yield pa.record_batch({"row": batch.column("row"), "score": shared.value.score(batch.column("text"))})
+    @F.arrow_udf("double")
+    def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = small_batches([pa.record_batch({"text": column})], "text")
+            yield pa.array(np.concatenate([np.zeros(0), *[shared.value.score(part.column("text")) for part in parts]]))
 
-    held = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = T.StructType([held.schema["row"], T.StructField("score", T.DoubleType())])
-    return held.mapInArrow(scored, schema).select("row.*", F.col("score").alias(score_col))
+    return docs.withColumn(score_col, scored(F.col(text_col).cast("string")))
