@@ -12,13 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
 from riskfold.llm.hashing import WordHasher, grams, mix, small_batches
-from riskfold.llm.sketch import cells_for, count_hashes
+from riskfold.llm.sketch import StoredSketch, cells_for
 from riskfold.llm.storage import stored
 
 #: Members of a block; a group of any size is compared block by block.
@@ -68,8 +67,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # a shingle starts at nearly every word, of six bytes on average
-    seen = spark.sparkContext.broadcast(count_hashes(
-        texts.where("text <> ''"), "text", lambda column: np.concatenate(shingle_sets(column, shingle)), cells_for(texts, "text", 12), rows=1))
+    seen = StoredSketch(texts.where("text <> ''"), "text", lambda column: np.concatenate(shingle_sets(column, shingle)), cells_for(texts, "text", 12), rows=1)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -83,17 +81,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
                 "tokens": pa.array([None if s is None else s.tobytes() for s in tokens], pa.binary())})
 
     described_docs = stored(texts.mapInArrow(described, "id long, n_shingles long, sum long, xor long, tokens binary"), "shingles")
-    seen.destroy()
+    seen.discard(spark)
     linked = described_docs.where("tokens is not null and id is not null")
     same_set = ["n_shingles", "sum", "xor"]
     sets = stored(linked.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")).select("id", "tokens"), "sets")
     copies = linked.select("id", *same_set).join(linked.groupBy(*same_set).agg(F.min("id").alias("first")), same_set).select(F.col("id").alias("a"), F.col("first").alias("b"))
     grouped = stored(first_links(sets, percent), "links")
-    counts = spark.sparkContext.broadcast(count_hashes(sets, "tokens", _tokens, 1 << 22, full=True))
+    counts = StoredSketch(sets, "tokens", _tokens, 1 << 22, full=True)
     # what the first pass left of a large group soon finds it; then every remaining pair of groups is settled
     found = stored(grouped.union(group_links(sets, pivot_groups(grouped), counts, percent, largest_only=True)), "links")
     found = found.union(group_links(sets, connected_components(found), counts, percent))
-    counts.destroy()
+    counts.discard(spark)
     components = connected_components(found.union(copies))
     return described_docs.select("id", "n_shingles").join(components, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
@@ -144,7 +142,7 @@ def pivot_groups(links: DataFrame) -> DataFrame:
     return above.union(tops.select("b", "b"))
 
 
-def group_links(sets: DataFrame, components: DataFrame, counts: Broadcast, percent: int, largest_only: bool = False) -> DataFrame:
+def group_links(sets: DataFrame, components: DataFrame, counts: StoredSketch, percent: int, largest_only: bool = False) -> DataFrame:
     """At least one link (a, b) between any two groups that have one; the smaller group asks.
 
     ``counts`` is a sketch of how many sets hold a token.  With
@@ -174,24 +172,49 @@ def group_links(sets: DataFrame, components: DataFrame, counts: Broadcast, perce
              .select("id", "other", "other_block").distinct())
     if largest_only:
         asked = asked.groupBy("id").agg(F.max(F.struct("other", F.xxhash64("id", "other_block"), "other_block")).alias("one")).select("id", "one.other", "one.other_block")
-    asked = stored(asked.select("id", F.col("other.component").alias("component"), F.col("other_block").alias("block")), "asked")
-    answering = member.join(asked.select("component", "block").distinct(), ["component", "block"], "left_semi").select("id", "component", "block")
+    asked = stored(asked.select("id", F.col("other.component").alias("component"), F.col("other.members").alias("members"), F.col("other_block").alias("block")), "asked")
+    place = ["component", "block"]
+    answering = member.join(asked.select(place).distinct(), place, "left_semi").select("id", "members", *place)
     involved = stored(sets.join(asked.select("id").union(answering.select("id")).distinct(), "id"), "involved")
-    opened = involved.join(answering, "id").groupBy("component", "block").agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
-    pairs = asked.join(involved, "id").join(opened, ["component", "block"]).select("id", "tokens", "members")
+
+    # a group of one is its own union; of the others only the union is read until it passes the bound
+    unions = stored(answering.where("members > 1").join(involved, "id").select(*place, "tokens").groupBy(*place)
+                    .applyInArrow(_union, "component long, block long, all_tokens binary"), "unions")
+
+    def within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "all_tokens"):
+            rows = zip(_sets(batch.column("tokens")), _sets(batch.column("all_tokens")))
+            opens = [_overlap(union, row) >= _needed(len(row), percent) for row, union in rows]
+            yield batch.select(["id", *place]).filter(pa.array(opens, pa.bool_()))
+
+    bounded = asked.where("members > 1").join(involved, "id").join(unions, place).select("id", *place, "tokens", "all_tokens")
+    opened = asked.where("members = 1").select("id", *place).union(bounded.mapInArrow(within_bound, "id long, component long, block long"))
+    pairs = opened.join(answering.select(F.col("id").alias("other"), *place), place).select("id", "other")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for own, packed, members in zip(batch.column("id").to_pylist(), batch.column("tokens").to_pylist(), batch.column("members")):
-                row = np.frombuffer(packed, np.uint64)
-                rows = [(m["id"], np.frombuffer(m["tokens"], np.uint64)) for m in members.as_py()]
-                if len(rows) > 1 and _overlap(np.unique(np.concatenate([r for _, r in rows])), row) < _needed(len(row), percent):
-                    continue
-                links += next(([(own, other)] for other, r in rows if similar(r, row, percent)), [])
-            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        for batch in small_batches(batches, "other_tokens"):
+            rows = zip(_sets(batch.column("tokens")), _sets(batch.column("other_tokens")))
+            yield batch.select(["a", "b"]).filter(pa.array([similar(other, row, percent) for row, other in rows], pa.bool_()))
+
+    lengths = [F.octet_length(c).cast("long") for c in ("tokens", "other_tokens")]
+    both = (pairs.join(involved, "id").join(involved.toDF("other", "other_tokens"), "other")
+            .select(F.col("id").alias("a"), F.col("other").alias("b"), "tokens", "other_tokens")
+            # sets of too different sizes can't be similar
+            .where(F.least(*lengths) * 100 >= F.greatest(*lengths) * percent))
+    return stored(both.mapInArrow(compared, "a long, b long"), "links")
+
+
+def _union(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All tokens of a block's members, taken in one after another."""
+    union = np.zeros(0, np.uint64)
+    for batch in batches:
+        for row in _sets(batch.column("tokens")):
+            union = np.union1d(union, row)
+    yield pa.record_batch({"component": pa.array([key[0].as_py()], pa.int64()), "block": pa.array([key[1].as_py()], pa.int64()), "all_tokens": pa.array([union.tobytes()], pa.binary())})
+
 
-    return stored(pairs.mapInArrow(compared, "a long, b long"), "links")
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(packed.as_buffer(), np.uint64) for packed in column)
 
 
 def _tokens(column: pa.Array) -> np.ndarray:

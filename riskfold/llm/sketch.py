@@ -10,14 +10,17 @@ never results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.hashing import small_batches
+from riskfold.session import discard_dir, fresh_dir
 
 LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 29
 _SLICE = 1 << 20
@@ -55,6 +58,51 @@ def cells_for(docs: DataFrame, column: str, bytes_per_hash: float) -> int:
 
 def count_hashes(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], cells: int, rows: int = 2, full: bool = False) -> CountMin:
     """Sketch ``hashes(values)`` over the whole column; one pass and a shuffle of the touched cells."""
+    # one job for all slices; together they are as small as the finished sketch
+    slices = ((r["slice"], r["cells"]) for r in _slices(docs, column, hashes, cells, rows, full).collect())
+    return _assembled(slices, cells, rows, full)
+
+
+def _assembled(slices: Iterable[tuple[int, bytes]], cells: int, rows: int, full: bool) -> CountMin:
+    kind, width = (np.uint32, _SLICE) if full else (np.uint8, _SLICE // 8)
+    out = [np.zeros(cells // _SLICE * width, kind) for _ in range(rows)]
+    for place, held in slices:
+        row, s = divmod(place, cells // _SLICE)
+        out[row][s * width:(s + 1) * width] = np.frombuffer(held, kind)
+    return CountMin(cells, out)
+
+
+class StoredSketch:
+    """A sketch whose slices lie in the shared work folder; tasks read it there and the driver never holds it."""
+
+    _read: dict[str, CountMin] = {}
+
+    def __init__(self, docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], cells: int, rows: int = 2, full: bool = False):
+        self.path, self.shape = fresh_dir(docs.sparkSession, "sketch"), (cells, rows, full)
+        _slices(docs, column, hashes, cells, rows, full).write.parquet(self.path)
+
+    @property
+    def value(self) -> CountMin:
+        """The sketch, read once by each worker process, which keeps only the last one it used."""
+        if self.path not in StoredSketch._read:
+            StoredSketch._read.clear()
+            StoredSketch._read[self.path] = _assembled(self._stored_slices(), *self.shape)
+        return StoredSketch._read[self.path]
+
+    def _stored_slices(self) -> Iterator[tuple[int, bytes]]:
+        system, name = fs.FileSystem.from_uri(self.path)
+        for file in system.get_file_info(fs.FileSelector(name)):
+            if file.path.endswith(".parquet"):
+                with system.open_input_file(file.path) as source:
+                    for batch in pq.ParquetFile(source).iter_batches(16):
+                        yield from zip(batch["slice"].to_pylist(), batch["cells"].to_pylist())
+
+    def discard(self, spark: SparkSession) -> None:
+        discard_dir(spark, self.path)
+
+
+def _slices(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], cells: int, rows: int, full: bool) -> DataFrame:
+    """(slice, cells): the merged counts of every touched slice of each row."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -91,10 +139,4 @@ def count_hashes(docs: DataFrame, column: str, hashes: Callable[[pa.Array], np.n
         yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([out.tobytes()], pa.binary())})
 
     blocks = docs.select(column).mapInArrow(partial, "slice int, size int, block binary")
-    kind, width = (np.uint32, _SLICE) if full else (np.uint8, _SLICE // 8)
-    out = [np.zeros(cells // _SLICE * width, kind) for _ in range(rows)]
-    # one job for all slices; together they are as small as the finished sketch
-    for r in blocks.groupBy("slice").applyInArrow(merged, "slice int, cells binary").collect():
-        row, s = divmod(r["slice"], cells // _SLICE)
-        out[row][s * width:(s + 1) * width] = np.frombuffer(r["cells"], kind)
-    return CountMin(cells, out)
+    return blocks.groupBy("slice").applyInArrow(merged, "slice int, cells binary")
