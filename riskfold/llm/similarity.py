@@ -22,6 +22,8 @@ from riskfold.llm.storage import stored
 
 #: Members of a block; a group of any size is compared block by block.
 BLOCK = 64
+#: Bytes from which on a set is not packed into one row with others of its block.
+_LONG_SET = 1 << 18
 #: Bytes of pivots that a task remembers while it looks for the first links.
 _PIVOT_BYTES = 24 << 20
 
@@ -189,18 +191,19 @@ def group_links(sets: DataFrame, components: DataFrame, counts: StoredSketch, pe
 
     bounded = asked.where("members > 1").join(involved, "id").join(unions, place).select("id", *place, "tokens", "all_tokens")
     opened = asked.where("members = 1").select("id", *place).union(bounded.mapInArrow(within_bound, "id long, component long, block long"))
-    pairs = opened.join(answering.select(F.col("id").alias("other"), *place), place).select("id", "other")
+    # very long members travel alone, so no row grows with the length of a block's texts
+    alone = F.when(F.octet_length("tokens") > _LONG_SET, F.col("id")).alias("alone")
+    members = answering.join(involved, "id").groupBy(*place, alone).agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "other_tokens"):
-            rows = zip(_sets(batch.column("tokens")), _sets(batch.column("other_tokens")))
-            yield batch.select(["a", "b"]).filter(pa.array([similar(other, row, percent) for row, other in rows], pa.bool_()))
-
-    lengths = [F.octet_length(c).cast("long") for c in ("tokens", "other_tokens")]
-    both = (pairs.join(involved, "id").join(involved.toDF("other", "other_tokens"), "other")
-            .select(F.col("id").alias("a"), F.col("other").alias("b"), "tokens", "other_tokens")
-            # sets of too different sizes can't be similar
-            .where(F.least(*lengths) * 100 >= F.greatest(*lengths) * percent))
+        for batch in batches:
+            links = []
+            for own, row, others in zip(batch.column("id").to_pylist(), _sets(batch.column("tokens")), batch.column("members")):
+                found = zip(others.values.field("id"), _sets(others.values.field("tokens")))
+                links += next(([(own, other.as_py())] for other, tokens in found if similar(tokens, row, percent)), [])
+            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    both = opened.join(involved, "id").join(members, place).select("id", "tokens", "members")
     return stored(both.mapInArrow(compared, "a long, b long"), "links")
 
 
