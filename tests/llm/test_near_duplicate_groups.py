@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
+
 from riskfold.llm.similarity import near_duplicates
+from riskfold.session import list_files, work_dir
 
 
 def test_large_groups_and_chains_equal_all_pairs(spark):
@@ -28,3 +31,11 @@ def test_large_groups_and_chains_equal_all_pairs(spark):
                 group = [low if g == high else g for g in group]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(6)
     assert {r.id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
+def test_no_table_of_sets_outlives_the_join(spark):
+    rows = [(k, f"one two three four five six seven eight nine ten {k % 7}") for k in range(200)]
+    before = set(list_files(spark, work_dir(spark)))
+    near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [name.removeprefix("file:") for name, *_ in set(list_files(spark, work_dir(spark))) - before if name.endswith(".parquet")]
+    assert left and not any({"tokens", "all_tokens"} & set(pq.read_schema(name).names) for name in left)
