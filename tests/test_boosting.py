@@ -97,3 +97,13 @@ def test_models_without_rows_or_features_that_vary(spark, rows):
     assert boosting.train(rows.limit(0), ["a"], [Settings(rounds=1)])[0][0].trees[0][1].n_rows == 0
     flat = boosting.train(rows.selectExpr("entity", "label", "1.0D a"), ["a"], [Settings(rounds=1)])[0][0]
     assert list(flat.trees[0]) == [1]
+
+
+def test_folds_are_trained_side_by_side_and_larger_tables_by_few_jobs(rows, monkeypatch):
+    searches, search = [], boosting.Spread.best
+    monkeypatch.setattr(boosting.Spread, "best", lambda self, *args: searches.append(1) or search(self, *args))
+    s = Settings(rounds=1, leaves=12, loss="squared")
+    spread = boosting.train(rows, ["a", "b", "c"], [s], in_one_task=0)[0][0]
+    assert spread.leaves == [12] and len(searches) < 11  # one job for each split would be eleven
+    tasks = boosting.Tasks(boosting.bin_features(rows, ["a", "b", "c"], "entity", "fold", s)[0], range(5))
+    assert len([n for n in tasks.rows.rdd.mapPartitions(lambda own: [len(list(own))]).collect() if n]) == 5
