@@ -52,3 +52,21 @@ def test_wide_panel_has_every_feature_once(spark):
     assert len(features) == 2339
     assert features["label"] == 1 and features["w1_month"] == 61 and features["w12_first_v157"] == 31
     assert features["w3_sum_v195"] == 2 and features["w6_last_v204"] == 2 and features["w1_v147"] == 147 and "w12_max_v147" not in features
+
+
+def test_histories_are_summed_up_without_collecting_them(spark):
+    df = spark.createDataFrame([("a", 201801, datetime(2018, 2, 1), 1.0)], "entity string, month int, loaded_at timestamp, x double")
+    plan = recent_features(df, [Variable("x", "additive", F.col("x"))])._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and plan.count("Exchange") == 1
+
+
+def test_keys_that_span_batches_stay_whole(spark):
+    rows = [(f"{k:03d}", 201801 + m, datetime(2018, 2, 1), float(m)) for k in range(40) for m in range(7)]
+    df = spark.createDataFrame(rows, "entity string, month int, loaded_at timestamp, x double").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        sums = {r.entity: r.value for r in recent_features(df, [Variable("x", "additive", F.col("x"))]).where("feature = 'w12_sum_x'").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sums == {f"{k:03d}": 21.0 for k in range(40)}
