@@ -107,3 +107,10 @@ def test_folds_are_trained_side_by_side_and_larger_tables_by_few_jobs(rows, monk
     assert spread.leaves == [12] and len(searches) < 11  # one job for each split would be eleven
     tasks = boosting.Tasks(boosting.bin_features(rows, ["a", "b", "c"], "entity", "fold", s)[0], range(5))
     assert len([n for n in tasks.rows.rdd.mapPartitions(lambda own: [len(list(own))]).collect() if n]) == 5
+
+
+def test_rows_are_drawn_once_for_all_folds_and_variants(rows, monkeypatch):
+    stored, keep = [], boosting.fixed_table
+    monkeypatch.setattr(boosting, "fixed_table", lambda df: stored.append(df.columns) or keep(df))
+    boosting.train(rows, ["a", "b", "c"], [Settings(rounds=2, depth=1), Settings(rounds=3, depth=2)], range(5), fold="fold")
+    assert [("drawn" in columns) for columns in stored] == [False, True]
