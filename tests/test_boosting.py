@@ -10,6 +10,7 @@ import pytest
 
 from riskfold.operators import boosting
 from riskfold.operators.boosting import Settings
+from riskfold.plans import model_jobs
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,13 @@ def test_rows_are_drawn_once_for_all_folds_and_variants(rows, monkeypatch):
     monkeypatch.setattr(boosting, "fixed_table", lambda df: stored.append(df.columns) or keep(df))
     boosting.train(rows, ["a", "b", "c"], [Settings(rounds=2, depth=1), Settings(rounds=3, depth=2)], range(5), fold="fold")
     assert [("drawn" in columns) for columns in stored] == [False, True]
+
+
+def test_a_sweep_bins_its_rows_once(spark, rows, monkeypatch):
+    calls, search = [], boosting.bin_features
+    monkeypatch.setattr(boosting, "bin_features", lambda *args: calls.append(1) or search(*args))
+    table, path = model_jobs.sweep(spark, rows, ["a", "b", "c"], (1, 2), max_rounds=3, patience=2)
+    best = next(r for r in table.collect() if r.is_best)
+    refit = boosting.train(rows, ["a", "b", "c"], [Settings(rounds=best.best_round, depth=best.max_depth)])[0][0]
+    assert len(calls) == 2  # the sweep's and this one's
+    assert sorted(map(str, boosting.load_nodes(spark, path))) == sorted(map(str, refit.nodes(spark).collect()))
