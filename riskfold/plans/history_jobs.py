@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions import dates as D
-from riskfold.operators.panel import moving_features
+from riskfold.operators.panel import features_of, moving_features
 from riskfold.plans.common import table
 from riskfold.plans.panel_jobs import build_panel_features, catalog_variables
 from riskfold.session import fresh_dir
@@ -50,11 +54,30 @@ def monthly_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     months: list[str] = []
     variables = catalog_variables(spark, root, days=lambda name: months.append(name) or D.month_day(name))
-    features = moving_features(table(spark, root, "account_months"), variables)
-    as_of = F.add_months(D.month_start("month"), 1)
-    names = [c for c in features.columns if c not in ("entity", "month")]
-    of_months = {c for c in names if c.split("_", 1 if c.startswith("w1_") else 2)[-1] in months}
-    values = features.select("month", *[(D.days_from(c, as_of) if c in of_months else F.col(c)).cast("double").alias(c) for c in names])
-    by_month = values.groupBy("month").agg(F.count("*").alias("n_accounts"), *[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean")).alias(c) for c in names])
-    return by_month.unpivot(["month", "n_accounts"], names, "feature", "value").select(
-        "month", "feature", "n_accounts", (F.col("value.n") / F.col("n_accounts")).alias("coverage"), "value.mean")
+    features = features_of(variables)
+    names, of_months = [f[0] for f in features], np.array([variables[f[3]].name in months for f in features])
+
+    def summed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """How many values each feature has in each month, and their sum."""
+        values = rows.column("values").flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        month, of = np.unique(rows.column("month").to_numpy(), return_inverse=True)
+        accounts = np.bincount(of, minlength=len(month))
+        n, total = np.zeros((len(month), len(names)), np.int64), np.zeros((len(month), len(names)))
+        for m, until in enumerate(_first_day_after(month)):
+            own = values[of == m]
+            own[:, of_months] = np.where(own[:, of_months] == D.NO_DAY, 0.0, until - own[:, of_months])
+            n[m], total[m] = len(own) - np.isnan(own).sum(0), np.nansum(own, 0)
+        return pa.record_batch({"month": np.repeat(month, len(names)), "feature": pa.array(names * len(month), pa.string()), "n_accounts": np.repeat(accounts, len(names)),
+                                "n": n.ravel(), "total": total.ravel()})
+
+    sums = (moving_features(table(spark, root, "account_months"), variables, summary=(summed, "month int, feature string, n_accounts long, n long, total double"))
+            .groupBy("month", "feature").agg(*[F.sum(c).alias(c) for c in ("n_accounts", "n", "total")]))
+    return sums.select("month", "feature", "n_accounts", (F.col("n") / F.col("n_accounts")).alias("coverage"), F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean"))
+
+
+def _first_day_after(month: np.ndarray) -> np.ndarray:
+    """Day number (since 1970) of the day behind each ``yyyyMM`` month, NaN for an invalid one."""
+    year, number = np.divmod(month.astype(np.int64), 100)
+    valid = (year >= 1) & (year <= 9999) & (number >= 1) & (number <= 12)
+    following = np.where(valid, (year - 1970) * 12 + number, 0).astype("datetime64[M]")
+    return np.where(valid, following.astype("datetime64[D]").astype(np.int64), np.nan)

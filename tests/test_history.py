@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,13 @@ def test_drift_covers_every_month_and_feature(spark, small):
     assert len(rows) == 218 * len(months) and {(r.month, r.n_accounts) for r in rows} == {(r.month, r.n) for r in months}
     assert all(0 <= r.coverage <= 1 and (r.mean is None) == (r.coverage == 0) for r in rows)
     assert all(28 <= r.mean <= 31 for r in rows if r.feature == "w1_month")
+
+
+def test_moving_features_are_summed_up_where_they_are_made(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    place = [f[0] for f in panel.features_of(variables())].index("w6_sum_x")
+    total = lambda batch: pa.record_batch({"total": [sum(v[place] or 0 for v in batch.column("values").to_pylist())]})
+    found = panel.moving_features(df, variables(), summary=(total, "total double"))
+    assert sum(r.total for r in found.collect()) == pytest.approx(panel.moving_features(df, variables()).agg(F.sum("w6_sum_x")).first()[0])
+    # a frame for each feature would cost as much as all the other steps together
+    assert found._jdf.queryExecution().executedPlan().toString().count("specifiedwindowframe(RowFrame, -") == 0
