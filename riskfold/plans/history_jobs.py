@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions import dates as D
-from riskfold.operators.panel import features_of, moving_features
+from riskfold.operators.panel import WINDOWS, features_of, moving_features
 from riskfold.plans.common import table
 from riskfold.plans.panel_jobs import build_panel_features, catalog_variables
 from riskfold.session import fresh_dir
@@ -35,6 +35,18 @@ def known_before(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
     return panel.join(outcomes, "entity").where((F.col("month") < F.col("outcome_month")) & loaded)
 
 
+def newest_deliveries(panel: DataFrame, n: int = max(WINDOWS)) -> DataFrame:
+    """Panel rows without those that no outcome can have among its ``n`` newest.
+
+    An outcome knows either all rows of an account, a month and a month of
+    loading or none, so the ``n`` loaded last are enough.  A key with a large
+    share of all rows, such as a placeholder, thus never fills a task.
+    """
+    loaded = D.utc_month("loaded_at")
+    latest = Window.partitionBy("entity", "month", loaded).orderBy(F.col("loaded_at").desc())
+    return panel.where("month is not null").withColumn("__latest", F.row_number().over(latest)).where(F.col("__latest") <= n).drop("__latest")
+
+
 def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     """The 218 panel features of every observed outcome, from what was known before its month; unusable outcomes are set aside with a reason."""
     checked = fixed_table(check_outcomes(table(spark, root, "outcome_labels")))
@@ -42,7 +54,7 @@ def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     write_atomic(checked.where("reason is not null"), f"{base}/quarantine")
     usable = checked.where("reason is null").select("entity", F.col("month").alias("outcome_month"), F.col("label").alias("outcome_label"))
     variables = catalog_variables(spark, root, days=lambda name: D.days_from(D.month_day(name), D.month_start("outcome_month")))
-    history = known_before(table(spark, root, "account_months"), usable)
+    history = known_before(newest_deliveries(table(spark, root, "account_months")), usable)
     features = build_panel_features(history, variables, ("entity", "outcome_month", "outcome_label"), label=None)
     return read_stored(spark, write_atomic(features.withColumnRenamed("outcome_label", "label"), f"{base}/training_set"))
 

@@ -83,3 +83,13 @@ def test_moving_features_are_summed_up_where_they_are_made(spark, rows):
     assert sum(r.total for r in found.collect()) == pytest.approx(panel.moving_features(df, variables()).agg(F.sum("w6_sum_x")).first()[0])
     # a frame for each feature would cost as much as all the other steps together
     assert found._jdf.queryExecution().executedPlan().toString().count("specifiedwindowframe(RowFrame, -") == 0
+
+
+def test_a_key_with_many_rows_is_cut_without_changing_any_outcome(spark):
+    rows = [("a", 201801 + k % 3, datetime(2018, 4, 1) + timedelta(hours=k), float(k)) for k in range(3000)]
+    df = spark.createDataFrame(rows, "entity string, month int, loaded_at timestamp, x double")
+    cut = history_jobs.newest_deliveries(df)
+    assert cut.count() <= 12 * 3 * 6
+    outcomes = spark.createDataFrame([("a", m, 1) for m in (201804, 201805, 201806, 201809)], "entity string, outcome_month int, outcome_label int")
+    newest = lambda panel_rows: {(r.outcome_month, r.x) for r in panel.recent_rows(history_jobs.known_before(panel_rows, outcomes), ["outcome_month"], 12).collect()}
+    assert newest(cut) == newest(df) and len(newest(df)) == 36
