@@ -1,4 +1,4 @@
-"""Features stored with a column each equal their rows."""
+"""Features stored with a column each equal their rows and need no shuffle to be put side by side."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators.panel import Variable
-from riskfold.plans import panel_jobs
+from riskfold.operators.scorecard import Scorecard
+from riskfold.plans import flows, panel_jobs
+from riskfold.session import fresh_dir
+from riskfold.sources import store
 
 PANEL = "entity string, month int, loaded_at timestamp, x double, label int"
 
@@ -27,3 +30,13 @@ def test_matrix_has_the_same_features_as_the_rows(histories):
     assert matrix.count() == 3 and rows["a", "w3_sum_x"] == 7.0 and rows["a", "label"] == 1.0
     assert {(r.entity, f): r[f] for r in matrix.collect() for f in matrix.columns[1:]} == rows
     assert {(r.entity, r.feature): r.value for r in panel_jobs.matrix_rows(matrix).collect()} == rows
+
+
+def test_portfolio_is_scored_without_a_shuffle(spark, histories, monkeypatch):
+    card, matrix, plans = fresh_dir(spark, "card"), store.fixed_table(panel_jobs.build_panel_matrix(histories, [Variable("x", "additive", F.col("x"))])), []
+    Scorecard([], [], 1.0, []).save(spark, card)
+    monkeypatch.setattr(flows, "_scorecard_path", lambda *_: card)
+    monkeypatch.setattr(panel_jobs, "stored_panel_matrix", lambda *_: matrix)
+    monkeypatch.setattr(flows, "write_version", lambda rows, path: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or store.write_version(rows, path))
+    assert {r.entity for r in flows.portfolio_scoring_run(spark, "unused").collect()} == {"a", "b", None}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
