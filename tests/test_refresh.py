@@ -71,3 +71,14 @@ def test_late_rows_change_stored_panel_features(spark, small):
     late = spark.read.parquet(f"{small}/account_months.parquet").where("loaded_at >= timestamp'2019-06-12 00:00:00Z'").select("entity").distinct().count()
     assert late and len(changes) == 219 * late
     assert any(r.old_value != r.new_value for r in changes)
+
+
+def test_a_table_may_hold_all_features_of_an_account_in_one_row(spark):
+    path, first = fresh_dir(spark, "features"), spark.createDataFrame(FIRST, SCHEMA)
+    extremes = lambda rows: rows.groupBy("entity").agg(F.array(F.min("x"), F.max("x")).alias("value"))
+    refresh_features(first, first, path, extremes, buckets=2, schema=refresh_jobs.ARRAYS)
+    panel, arrived = spark.createDataFrame(FIRST + LATER, SCHEMA), spark.createDataFrame(LATER, SCHEMA)
+    changes = refresh_features(panel, arrived, path, extremes, schema=refresh_jobs.ARRAYS).collect()
+    assert {r.entity: (r.old_value, r.new_value, r.is_new) for r in changes} == {"a": ([1.0, 2.0], [1.0, 4.0], False), "d": (None, [7.0, 7.0], True)}
+    held_rows = merge.read_table(spark, path, refresh_jobs.ARRAYS, ["entity", "value"]).collect()
+    assert sorted(tuple(r) for r in held_rows) == [("a", [1.0, 4.0]), ("b", [5.0, 5.0]), ("c", [None, None]), ("d", [7.0, 7.0])]
