@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskfold.operators import boosting
 from riskfold.operators.boosting import Settings
@@ -125,3 +126,11 @@ def test_a_sweep_bins_its_rows_once(spark, rows, monkeypatch):
     refit = boosting.train(rows, ["a", "b", "c"], [Settings(rounds=best.best_round, depth=best.max_depth)])[0][0]
     assert len(calls) == 2  # the sweep's and this one's
     assert sorted(map(str, boosting.load_nodes(spark, path))) == sorted(map(str, refit.nodes(spark).collect()))
+
+
+def test_thresholds_are_the_quantiles_of_all_rows(spark):
+    rows = spark.range(40_000).select(F.array(((F.col("id") * 7919) % 40_000).cast("double"), F.when(F.col("id") % 4 == 0, F.lit(2.0)).otherwise(F.lit(float("nan"))), F.lit(float("nan")),
+                                              (F.col("id") % 3).cast("double")).alias("x")).repartition(3)
+    even, same, missing, few = boosting.thresholds(rows, 4, 5)
+    assert abs(even - [7999, 15999, 23999, 31999]).max() <= 4  # a rank in 10,000
+    assert not len(same) and not len(missing) and list(few) == [1.0, 2.0]
