@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import metrics, woe
-from riskfold.plans.flows import widen
-from riskfold.plans.panel_jobs import snapshot_feature_build
+from riskfold.plans.panel_jobs import SNAPSHOT_KEYS, stored_snapshot_matrix
 from riskfold.sources.store import fixed_table
 
 BASE_MONTH = 201812
@@ -25,10 +24,8 @@ UNSEEN_BIN = -1
 def feature_stability(spark: SparkSession, root: str, base_month: int = BASE_MONTH,
                       later_month: int = LATER_MONTH) -> DataFrame:
     """Per snapshot feature: bins fitted on the base month and the PSI of the later month's bin shares."""
-    long = snapshot_feature_build(spark, root)
-    names = sorted(r["feature"] for r in long.select("feature").distinct().collect())
-    feats = [n for n in names if n != "grade"]
-    wide = widen(long.where(F.col("obs_month").isin(base_month, later_month)), ["entity", "obs_month"], names)
+    wide = stored_snapshot_matrix(spark, root).where(F.col("obs_month").isin(base_month, later_month))
+    feats = sorted(c for c in wide.columns if c not in [*SNAPSHOT_KEYS, "grade"])
     grade = F.col("grade")
     base = wide.where((F.col("obs_month") == base_month) & ((grade == 0) | (grade >= 2))).withColumn(
         "label", F.when(grade >= 2, 1).otherwise(0).cast("int"))
